@@ -403,3 +403,14 @@ def _nan(df: DataFrame, c: str) -> F.Column:
     if isinstance(df.schema[c].dataType, (DoubleType, FloatType)):
         return F.isnan(F.col(c))
     return F.lit(False)
+
+
+def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature job: feature table written to the output folder, handbook statistics beside it."""
+    from lapsewise.plans.workbooks import handbook_summary
+    from lapsewise.session import output_path
+
+    path = output_path(spark, "feature_table")
+    feature_table(spark, data_dir).write.mode("overwrite").parquet(path)
+    handbook_summary(spark, data_dir).write.mode("overwrite").parquet(output_path(spark, "handbook_summary"))
+    return spark.read.parquet(path)
