@@ -52,7 +52,7 @@ def train_logistic(train: DataFrame, features: Sequence[str], label: str, max_it
 
 def train_forest(
     train: DataFrame, features: Sequence[str], label: str, trees: int = 200, weighted: bool = True,
-    max_depth: int = 20, seed: int = 42,
+    max_depth: int = 12, seed: int = 42,
 ) -> Trained:
     """Gini random forest on bootstrap samples, two features tried per split.
 
@@ -66,6 +66,7 @@ def train_forest(
     rf = RandomForestClassifier(
         featuresCol=FEATURES, labelCol=label, numTrees=trees, impurity="gini", bootstrap=True,
         featureSubsetStrategy=str(max(1, int(len(features) ** 0.5))), maxDepth=max_depth, maxBins=64,
+        maxMemoryInMB=1024,
         minInstancesPerNode=1, seed=seed, **kwargs,
     )
     return Trained("forest", rf.fit(data), tuple(features))
@@ -79,7 +80,7 @@ def train_boosted(
     data = assemble(train, features).withColumn(WEIGHT, weight_column(train, label, "pos_ratio"))
     gbt = GBTClassifier(
         featuresCol=FEATURES, labelCol=label, weightCol=WEIGHT, maxIter=rounds, maxDepth=depth,
-        stepSize=rate, lossType="logistic", seed=seed, maxBins=64,
+        stepSize=rate, lossType="logistic", seed=seed, maxBins=64, maxMemoryInMB=1024,
     )
     return Trained("boosted", gbt.fit(data), tuple(features))
 
@@ -90,27 +91,34 @@ def network_layers(n_features: int, hidden: Sequence[int]) -> list[int]:
 
 def train_network(
     train: DataFrame, features: Sequence[str], label: str, hidden: Sequence[int] = (256, 128, 64, 32),
-    epochs: int = 25, iterations_per_epoch: int = 4, seed: int = 42, initial_weights=None,
-    on_epoch=None,
+    epochs: int = 25, seed: int = 42, initial_weights=None, on_epoch=None,
 ) -> Trained:
     """Feed-forward network (sigmoid hidden layers, softmax output), unweighted, seeded.
 
-    Training runs epoch by epoch; each epoch continues from the previous weights, and
-    ``on_epoch(epoch, model)`` may record progress (and persist the weights).
+    One epoch is one full-data L-BFGS iteration. Without ``on_epoch`` the epochs run
+    as one fit; with it, each epoch is a fit that continues from the previous
+    weights, and ``on_epoch(epoch, model)`` may record progress and persist weights.
     """
     data = assemble(train, features).select(FEATURES, F.col(label).cast("double").alias(label)).cache()
-    model, weights = None, initial_weights
+    layers = network_layers(len(features), hidden)
+
+    def estimator(iterations: int, weights):
+        mlp = MultilayerPerceptronClassifier(
+            featuresCol=FEATURES, labelCol=label, layers=layers, maxIter=iterations, seed=seed,
+            blockSize=128, solver="l-bfgs", tol=1e-9,
+        )
+        if weights is not None:
+            mlp.setInitialWeights(weights)
+        return mlp
+
     try:
-        for epoch in range(1, epochs + 1):
-            mlp = MultilayerPerceptronClassifier(
-                featuresCol=FEATURES, labelCol=label, layers=network_layers(len(features), hidden),
-                maxIter=iterations_per_epoch, seed=seed, blockSize=128, solver="l-bfgs", tol=1e-9,
-            )
-            if weights is not None:
-                mlp.setInitialWeights(weights)
-            model = mlp.fit(data)
-            weights = model.weights
-            if on_epoch is not None:
+        if on_epoch is None:
+            model = estimator(epochs, initial_weights).fit(data)
+        else:
+            model, weights = None, initial_weights
+            for epoch in range(1, epochs + 1):
+                model = estimator(1, weights).fit(data)
+                weights = model.weights
                 on_epoch(epoch, model)
     finally:
         data.unpersist()
