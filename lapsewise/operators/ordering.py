@@ -22,13 +22,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
-from lapsewise.session import SELECT_CAP, conf_int, stage
+from lapsewise.session import SELECT_CAP, conf_int, is_small, stage
 
 _BUCKET = "_lw_bucket"
 
 
 def default_buckets(df: DataFrame) -> int:
-    """Bucket count for ordered work: the session's shuffle partition count."""
+    """Bucket count for ordered work: the session's shuffle partition count, or a single
+    bucket when the plan's size estimate shows the input is small."""
+    if is_small(df):
+        return 1
     return max(1, conf_int(df.sparkSession, "spark.sql.shuffle.partitions", 200))
 
 
@@ -72,6 +75,8 @@ def _range_buckets(df: DataFrame, col: str, n_buckets: int) -> DataFrame:
 
 def bucketize(df: DataFrame, col: str, n_buckets: int | None = None) -> DataFrame:
     b = n_buckets or default_buckets(df)
+    if b <= 1:
+        return df.withColumn(_BUCKET, F.lit(0))
     return _numeric_buckets(df, col, b) if _is_numeric(df, col) else _range_buckets(df, col, b)
 
 
