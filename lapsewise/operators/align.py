@@ -73,3 +73,13 @@ def attach_group_count(
         "left",
     )
     return joined.drop("_lw_key", "_lw_salt")
+
+
+def zip_columns(left: DataFrame, right: DataFrame, key: str = "row_id") -> DataFrame:
+    """Put two equally long tables side by side by their shared position key."""
+    return left.join(right, key, "inner")
+
+
+def attach_summary(df: DataFrame, stats: dict[str, float], prefix: str = "handbook_numeric_") -> DataFrame:
+    """Add table-wide statistics to every row as constant columns (``<prefix><name>``)."""
+    return df.select("*", *[F.lit(float(v)).alias(f"{prefix}{k}") for k, v in stats.items()])

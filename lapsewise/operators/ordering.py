@@ -28,11 +28,12 @@ _BUCKET = "_lw_bucket"
 
 
 def default_buckets(df: DataFrame) -> int:
-    """Bucket count for ordered work: the session's shuffle partition count, or a single
-    bucket when the plan's size estimate shows the input is small."""
+    """Bucket count for ordered work: four per shuffle partition (so hashing bucket ids
+    spreads them evenly), or a single bucket when the plan's size estimate shows the
+    input is small."""
     if is_small(df):
         return 1
-    return max(1, conf_int(df.sparkSession, "spark.sql.shuffle.partitions", 200))
+    return 4 * max(1, conf_int(df.sparkSession, "spark.sql.shuffle.partitions", 200))
 
 
 def _is_numeric(df: DataFrame, col: str) -> bool:

@@ -99,3 +99,30 @@ def numeric_summary(values: DataFrame, col: str, q: float = 0.9) -> dict[str, fl
         return {"n": 0, "mean": 0.0, "std": 0.0, "quantile": 0.0}
     qv = exact_percentiles(values, [col], q, counts={col: n})[col]
     return {"n": n, "mean": float(row["mean"]), "std": float(row["std"]), "quantile": float(qv)}
+
+
+def preview(df: DataFrame, order_col: str, n: int = 5) -> DataFrame:
+    """First ``n`` rows by position (a top-n sort: each task keeps n rows)."""
+    return df.orderBy(order_col).limit(n)
+
+
+def infer_numeric(df: DataFrame, cols=None, threshold: float = 0.8) -> tuple[DataFrame, dict[str, float]]:
+    """Turn a text column numeric when strictly more than ``threshold`` of all rows parse.
+
+    One aggregation measures every column; parsed columns keep unreadable cells as null.
+    """
+    from lapsewise.functions.numeric import DECIMAL_PATTERN, to_number_or_null
+    from lapsewise.functions.text import trim_ws
+
+    cols = list(cols if cols is not None else [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"])
+    if not cols:
+        return df, {}
+    row = df.agg(
+        F.count(F.lit(1)).alias("_lw_n"),
+        *[F.count_if(trim_ws(F.col(c)).rlike(DECIMAL_PATTERN)).alias(c) for c in cols],
+    ).first()
+    n = row["_lw_n"] or 0
+    shares = {c: (row[c] / n if n else 0.0) for c in cols}
+    numeric = {c for c in cols if shares[c] > threshold}
+    out = df.select(*[(to_number_or_null(F.col(c)).alias(c) if c in numeric else F.col(c)) for c in df.columns])
+    return out, shares

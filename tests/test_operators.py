@@ -204,3 +204,23 @@ def test_roc_curve_brute_force(spark):
     assert len(got) == len(want)
     for (a, b, c), (x, y, z) in zip(got, want):
         assert a == x and math.isclose(b, y) and math.isclose(c, z)
+
+
+def test_infer_numeric_vote(spark):
+    from lapsewise.operators.profile import infer_numeric
+
+    four_of_five = col_values(spark, ["1", "2", "3", "4", "x"])
+    out, shares = infer_numeric(four_of_five)
+    assert shares["x"] == 0.8 and out.schema["x"].dataType.simpleString() == "string"
+    five_of_six = col_values(spark, ["1", "2", "3", "4", "5", ""])
+    out, _ = infer_numeric(five_of_six)
+    assert out.schema["x"].dataType.simpleString() == "double"
+    assert [r[0] for r in out.collect()] == [1.0, 2.0, 3.0, 4.0, 5.0, None]
+
+
+def test_attach_summary(spark):
+    from lapsewise.operators.align import attach_summary
+
+    df = col_values(spark, ["a", "b"])
+    got = attach_summary(df, {"mean": 4.0, "std": 1.5, "p90": 7.6}).collect()
+    assert [tuple(r)[1:] for r in got] == [(4.0, 1.5, 7.6)] * 2
