@@ -62,6 +62,52 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return _class_weights(train, TARGET)
 
 
+def _input_tag(spark: SparkSession, data_dir: str) -> str:
+    """Digest of the source files' paths, sizes and modification times."""
+    import hashlib
+
+    from lapsewise.sources.tables import table_path
+
+    jvm = spark.sparkContext._jvm
+    parts = [data_dir]
+    for name in ("policyholders", "medical_profiles", "plan_sheet"):
+        p = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for st in fs.listStatus(p):
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()[:20]
+
+
+_MODEL_CLASSES = {
+    "logistic": ("pyspark.ml.classification", "LogisticRegressionModel", False),
+    "forest": ("pyspark.ml.classification", "RandomForestClassificationModel", False),
+    "boosted": ("pyspark.ml.classification", "GBTClassificationModel", False),
+    "network": ("pyspark.ml.classification", "MultilayerPerceptronClassificationModel", True),
+}
+
+
+def fitted(spark: SparkSession, data_dir: str, name: str, train: DataFrame) -> ML.Trained:
+    """The model ``name`` fitted on the training side; reused while the inputs are unchanged.
+
+    Fitted models are saved under the output folder, keyed by a digest of the source
+    files, so the jobs that share a model (hold-out scores, comparison, scoring every
+    holder) fit it once.
+    """
+    import importlib
+
+    path = output_path(spark, f"models/{_input_tag(spark, data_dir)}/{name}")
+    module, cls, inclusive = _MODEL_CLASSES[name]
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path + "/metadata/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(marker):
+        model = getattr(importlib.import_module(module), cls).load(path)
+        return ML.Trained(name, model, tuple(FEATURE_COLUMNS), inclusive)
+    trained = fit(name, train)
+    trained.model.write().overwrite().save(path)
+    return trained
+
+
 def fit(name: str, train: DataFrame, on_epoch=None) -> ML.Trained:
     feats = list(FEATURE_COLUMNS)
     if name == "logistic":
@@ -76,8 +122,8 @@ def fit(name: str, train: DataFrame, on_epoch=None) -> ML.Trained:
     raise ValueError(f"unknown model {name!r}")
 
 
-def holdout(name: str, train: DataFrame, test: DataFrame) -> tuple[ML.Trained, DataFrame]:
-    trained = fit(name, train)
+def holdout(spark: SparkSession, data_dir: str, name: str, train: DataFrame, test: DataFrame) -> tuple[ML.Trained, DataFrame]:
+    trained = fitted(spark, data_dir, name, train)
     scored = ML.score(trained, test, keep=["row_no", TARGET])
     return trained, stage(scored.select(F.lit(name).alias("model"), "*"), f"holdout-{name}")
 
@@ -95,7 +141,7 @@ _METRICS_SCHEMA = "n_train bigint, n_test bigint, accuracy double, precision dou
 def _train_and_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     train, test = _sides(spark, data_dir)
     n_train = train.count()
-    trained, scored = holdout(name, train, test)
+    trained, scored = holdout(spark, data_dir, name, train, test)
     _side_outputs(spark, name, trained, scored)
     return spark.createDataFrame([holdout_metrics(scored, n_train)], _METRICS_SCHEMA)
 
@@ -134,7 +180,7 @@ def train_neural_network(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-1 probability and prediction of every test row under each of the four models."""
     train, test = _sides(spark, data_dir)
-    frames = [holdout(name, train, test)[1] for name in MODEL_NAMES]
+    frames = [holdout(spark, data_dir, name, train, test)[1] for name in MODEL_NAMES]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -174,7 +220,7 @@ def neural_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     train, _ = _sides(spark, data_dir)
     train = stage(train, "network-train")
-    state_dir = output_path(spark, "network_history")
+    state_dir = output_path(spark, f"network_history/{_input_tag(spark, data_dir)}")
     history_path = os.path.join(state_dir, "history.json")
     history, weights = _load_history(spark, history_path)
     done = len(history)
@@ -231,7 +277,7 @@ def _save_history(spark: SparkSession, path: str, history: list) -> None:
 def churn_scores_all_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every holder scored by the boosted-tree model fitted on the training side (written as a table)."""
     train, _ = _sides(spark, data_dir)
-    trained = fit("boosted", train)
+    trained = fitted(spark, data_dir, "boosted", train)
     processed = processed_dataset(spark, data_dir)
     scored = ML.score(trained, processed, keep=["row_no", TARGET]).select(
         "row_no", "probability", "predicted", F.col(TARGET).cast("int").alias("churn")
