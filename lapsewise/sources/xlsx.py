@@ -9,17 +9,23 @@ memory as a tree.
 from __future__ import annotations
 
 import io
+import sys
 import xml.etree.ElementTree as ET
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.operators.ordering import with_position
 from lapsewise.session import stage
 
+# The parser runs in Python workers; ship its code with the task so executors need no
+# installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _BATCH = 50_000
 _PARSED = (
