@@ -124,9 +124,28 @@ def prepare(features: DataFrame, key: str = "row_no") -> tuple[DataFrame, Fitted
     return valid.select(key, *feature_cols, TARGET), Fitted(fills, mapping, scaling)
 
 
+def fitted_table(spark: SparkSession, fitted: Fitted) -> DataFrame:
+    """The fitted preparation values as rows: fills, category codes and scaling statistics."""
+    rows = [("fill", c, None, None if v is None else str(v)) for c, v in fitted.fills.items()]
+    for c, (mu, sd, lo, hi) in fitted.scaling.items():
+        rows += [("scale", c, "mean", repr(mu)), ("scale", c, "std", repr(sd)),
+                 ("scale", c, "min", repr(lo)), ("scale", c, "max", repr(hi))]
+    out = spark.createDataFrame(rows, "kind string, column_name string, statistic string, value string")
+    if fitted.codes is not None:
+        out = out.unionByName(fitted.codes.select(
+            F.lit("code").alias("kind"), "column_name", F.col("value").alias("statistic"),
+            F.col("code").cast("string").alias("value")))
+    return out
+
+
 def prepare_for_modeling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model input per holder: six standardised features and the integer churn target."""
-    prepared, _ = prepare(feature_table(spark, data_dir))
+    """Model input per holder: six standardised features and the integer churn target.
+
+    The fitted fill values, category codes and scaling statistics are written beside
+    the output as ``preparation_fitted``.
+    """
+    prepared, fitted = prepare(feature_table(spark, data_dir))
+    fitted_table(spark, fitted).write.mode("overwrite").parquet(output_path(spark, "preparation_fitted"))
     return prepared
 
 
@@ -175,10 +194,28 @@ def processed_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(prepare_for_modeling(spark, data_dir), "processed")
 
 
+def processed_report(processed: DataFrame) -> DataFrame:
+    """Shape, missing cells and class counts of the processed table (one row)."""
+    cols = [*FEATURE_COLUMNS, TARGET]
+    nulls = sum((F.count_if(F.col(c).isNull() | F.isnan(F.col(c).cast("double"))) for c in cols), F.lit(0))
+    return processed.agg(
+        F.count(F.lit(1)).cast("long").alias("n_rows"),
+        F.lit(len(cols)).cast("int").alias("n_columns"),
+        nulls.cast("long").alias("n_null"),
+        F.count_if(F.col(TARGET) == 0).cast("long").alias("n_churn_0"),
+        F.count_if(F.col(TARGET) == 1).cast("long").alias("n_churn_1"),
+    )
+
+
 def build_processed_dataset(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Feature table, preparation and completeness check, then the CSV write of the result."""
+    """Feature table, preparation and completeness check, then the CSV write of the result.
+
+    A report of shape, missing cells and class counts is written beside the CSV folder.
+    """
     processed = processed_dataset(spark, data_dir)
-    write_processed(processed, path or output_path(spark, PROCESSED_NAME))
+    target = path or output_path(spark, PROCESSED_NAME)
+    write_processed(processed, target)
+    processed_report(processed).write.mode("overwrite").parquet(target.rstrip("/") + "_report")
     return processed
 
 

@@ -113,7 +113,11 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What cleaning changed per table, plus physical row and sheet counts per workbook."""
+    """What cleaning changed per table, plus physical row and sheet counts per workbook.
+
+    The cleaned holder and medical tables and the per-column report are written to the
+    output folder as ``clean_policyholders``, ``clean_medical_profiles`` and ``cleaning_report``.
+    """
     from lapsewise.sources.workbook import sheet_row_counts
 
     schema = StructType([
@@ -122,17 +126,23 @@ def clean_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         StructField("nulls_before", LongType()), StructField("nulls_after", LongType()),
         StructField("n_sheets", LongType()),
     ])
-    rows = []
+    from lapsewise.session import output_path
+
+    rows, report = [], []
     for table, result in (
         ("policyholders", clean_holders_result(spark, data_dir)),
         ("medical_profiles", clean_medical_result(spark, data_dir)),
     ):
+        result.table.write.mode("overwrite").parquet(output_path(spark, f"clean_{table}"))
+        report += _report_rows(spark, data_dir, table, result)
         raw = read_table(spark, data_dir, table)
         cols = [c for c in raw.columns if c != "row_no"]
         nb = null_counts(raw, cols).first()
         na = null_counts(result.table, cols).first()
         rows.append((table, result.rows_before, result.rows_after, result.rows_before - result.rows_after,
                      sum(int(nb[c]) for c in cols), sum(int(na[c]) for c in cols), None))
+    spark.createDataFrame(report, _REPORT_SCHEMA).write.mode("overwrite").parquet(
+        output_path(spark, "cleaning_report"))
     tables = spark.createDataFrame(rows, schema)
     books = (
         sheet_row_counts(read_table(spark, data_dir, "sheet_cells"))

@@ -285,3 +285,26 @@ def churn_scores_all_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     path = output_path(spark, "churn_scores")
     scored.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def model_comparison_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out metrics of the four classifiers within each city tier of the test side.
+
+    Shows where the synthetic label is easiest to learn. Tiers come from the feature
+    table (the processed table holds only the encoded tier); AUC is exact per segment.
+    """
+    from lapsewise.plans.features import feature_table
+
+    scores = stage(holdout_scores(spark, data_dir), "holdout-scores")
+    tiers = feature_table(spark, data_dir).select("row_no", "city_tier")
+    seg = stage(scores.join(tiers, "row_no"), "holdout-segments")
+    base = M.threshold_metrics(seg.withColumn("_lw_g", F.concat_ws("|", "model", "city_tier")), TARGET, "predicted",
+                               group="_lw_g")
+    groups = [(r["model"], r["city_tier"]) for r in seg.select("model", "city_tier").distinct().collect()]
+    aucs = [(f"{m}|{t}", M.roc_auc(seg.where((F.col("model") == m) & (F.col("city_tier") == t)), TARGET,
+                                   "probability")[2]) for m, t in sorted(groups)]
+    auc_df = spark.createDataFrame(aucs, "_lw_g string, roc_auc double")
+    return base.join(auc_df, "_lw_g").select(
+        F.split("_lw_g", r"\|")[0].alias("model"), F.split("_lw_g", r"\|")[1].alias("city_tier"),
+        F.col("n_rows").alias("n_test"), "accuracy", "precision", "recall", "f1", "roc_auc",
+    )
