@@ -22,17 +22,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
-from lapsewise.session import SELECT_CAP, conf_int, is_small, stage
+from lapsewise.session import SELECT_CAP, conf_int, stage
 
 _BUCKET = "_lw_bucket"
 
 
 def default_buckets(df: DataFrame) -> int:
-    """Bucket count for ordered work: four per shuffle partition (so hashing bucket ids
-    spreads them evenly), or a single bucket when the plan's size estimate shows the
-    input is small."""
-    if is_small(df):
-        return 1
+    """Bucket count for ordered work: four per shuffle partition, so hashing bucket ids
+    spreads them evenly and the stages after the window keep the session's parallelism."""
     return 4 * max(1, conf_int(df.sparkSession, "spark.sql.shuffle.partitions", 200))
 
 

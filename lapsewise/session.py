@@ -58,19 +58,3 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
-
-SMALL_INPUT_BYTES = "lapsewise.smallInputBytes"  # [33554432] inputs below this plan estimate use one bucket
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of ``df`` (from file sizes and the plan); None when unknown."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
-def is_small(df: DataFrame) -> bool:
-    """True when the plan estimate proves the input is small enough for a single task."""
-    size = estimated_bytes(df)
-    return size is not None and size <= conf_int(df.sparkSession, SMALL_INPUT_BYTES, 32 * 1024 * 1024)

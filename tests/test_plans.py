@@ -11,16 +11,9 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.fixture()
-def many_buckets(spark):
-    spark.conf.set("lapsewise.smallInputBytes", "0")
-    yield
-    spark.conf.unset("lapsewise.smallInputBytes")
-
-
 @pytest.mark.parametrize("job", [features.feature_table, features.aligned_sources, modelling.prepare_for_modeling,
                                  training.stratified_split_rows])
-def test_no_python_and_no_global_window(spark, sf001, many_buckets, job):
+def test_no_python_and_no_global_window(spark, sf001, job):
     plan = _plan(job(spark, sf001))
     assert "PythonUDF" not in plan and "EvalPython" not in plan and "ArrowEvalPython" not in plan
     assert not re.search(r"Window \[[^\n]*\], \[\], \[", plan), plan
