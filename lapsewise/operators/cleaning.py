@@ -63,8 +63,7 @@ def column_modes(df: DataFrame, cols: Sequence[str]) -> dict[str, object]:
         best = counted.join(F.broadcast(top), F.col("_lw_n") == F.col("_lw_top")).agg(
             F.min("_lw_v").alias("_lw_v")
         )
-        parts.append(best.select(F.lit(c).alias("_lw_c"), F.col("_lw_v").cast("string").alias("_lw_s"),
-                                 F.to_json(F.struct(F.col("_lw_v").alias("v"))).alias("_lw_j")))
+        parts.append(best.select(F.lit(c).alias("_lw_c"), F.col("_lw_v").cast("string").alias("_lw_s")))
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)

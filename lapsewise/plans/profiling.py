@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from lapsewise.operators.cleaning import (
 from lapsewise.operators.profile import deduplicate, null_counts, null_profile, table_shape
 from lapsewise.sources.tables import (
     MEDICAL_PROFILES,
-    PLAN_SHEET,
+
     POLICYHOLDERS,
     RAW_TABLES,
     read_table,
