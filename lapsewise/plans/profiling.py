@@ -20,7 +20,6 @@ from lapsewise.operators.cleaning import (
 from lapsewise.operators.profile import deduplicate, null_counts, null_profile, table_shape
 from lapsewise.sources.tables import (
     MEDICAL_PROFILES,
-
     POLICYHOLDERS,
     RAW_TABLES,
     read_table,
