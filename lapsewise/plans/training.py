@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -220,9 +219,14 @@ def neural_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     train, _ = _sides(spark, data_dir)
     train = stage(train, "network-train")
-    state_dir = output_path(spark, f"network_history/{_input_tag(spark, data_dir)}")
-    history_path = os.path.join(state_dir, "history.json")
-    history, weights = _load_history(spark, history_path)
+    shape = "-".join(str(h) for h in NETWORK_HIDDEN)
+    state_dir = output_path(spark, f"network_history/{_input_tag(spark, data_dir)}-{shape}")
+    history_path = f"{state_dir}/history.json"
+    weights_path = f"{state_dir}/weights.json"
+    history = _read_json(spark, history_path) or []
+    weights = _read_json(spark, weights_path) if history else None
+    if weights is not None and weights.get("epoch") != len(history):
+        history = history[: weights.get("epoch", 0)]
     done = len(history)
 
     def record(epoch: int, model) -> None:
@@ -231,14 +235,18 @@ def neural_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
             F.avg(M.cross_entropy(TARGET, "probability")).alias("loss"),
             F.avg((F.col("predicted") == F.col(TARGET)).cast("double")).alias("acc"),
         ).first()
-        history.append({"epoch": done + epoch, "train_loss": float(row["loss"]), "train_accuracy": float(row["acc"]),
-                        "weights": list(model.weights.toArray())})
-        _save_history(spark, history_path, history)
+        history.append({"epoch": done + epoch, "train_loss": float(row["loss"]), "train_accuracy": float(row["acc"])})
+        # weights first: a stop between the two writes leaves history one epoch behind, never ahead
+        _write_json(spark, weights_path, {"epoch": done + epoch, "weights": list(model.weights.toArray())})
+        _write_json(spark, history_path, history)
 
     remaining = NETWORK_EPOCHS - done
     if remaining > 0:
+        from pyspark.ml.linalg import Vectors
+
+        initial = Vectors.dense(weights["weights"]) if weights is not None and done else None
         ML.train_network(train, list(FEATURE_COLUMNS), TARGET, hidden=NETWORK_HIDDEN, epochs=remaining, seed=SEED,
-                         initial_weights=weights, on_epoch=record)
+                         initial_weights=initial, on_epoch=record)
     rows = [(h["epoch"], h["train_loss"], h["train_accuracy"]) for h in history[:NETWORK_EPOCHS]]
     return spark.createDataFrame(rows, "epoch int, train_loss double, train_accuracy double")
 
@@ -249,25 +257,31 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _load_history(spark: SparkSession, path: str):
-    from pyspark.ml.linalg import Vectors
-
+def _read_json(spark: SparkSession, path: str):
     p, fs = _fs(spark, path)
     if not fs.exists(p):
-        return [], None
-    text = "\n".join(r.value for r in spark.read.text(path, wholetext=True).collect())
-    history = json.loads(text) if text.strip() else []
-    weights = Vectors.dense(history[-1]["weights"]) if history else None
-    return history, weights
-
-
-def _save_history(spark: SparkSession, path: str, history: list) -> None:
-    """Write the history file next to the run, replacing it by an atomic rename."""
+        return None
+    stream = fs.open(p)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+    finally:
+        stream.close()
+    text = "\n".join(lines)
+    return json.loads(text) if text.strip() else None
+
+
+def _write_json(spark: SparkSession, path: str, value) -> None:
+    """Replace a small state file by writing a sibling and renaming it over the old one."""
     p, fs = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
+    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + ".tmp")
     out = fs.create(tmp, True)
-    out.write(bytearray(json.dumps(history).encode("utf-8")))
+    out.write(bytearray(json.dumps(value).encode("utf-8")))
     out.close()
     if fs.exists(p):
         fs.delete(p, False)

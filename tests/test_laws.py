@@ -94,3 +94,20 @@ def test_forest_importances_sum_to_one(spark, learnable):
     imp = ML.importances(ML.train_forest(learnable, ["a", "b"], "churn", trees=10, weighted=False))
     assert sum(v for _, v in imp) == pytest.approx(1.0) and all(v >= 0 for _, v in imp)
     assert dict(imp)["a"] > dict(imp)["b"]
+
+
+def test_training_history_resumes(spark, monkeypatch):
+    import os
+
+    from conftest import data_root
+
+    d = os.path.join(data_root(), "sf0.001")
+    monkeypatch.setattr(training, "NETWORK_HIDDEN", (4,))
+    monkeypatch.setattr(training, "NETWORK_EPOCHS", 3)
+    first = training.neural_training_history(spark, d).collect()
+    assert [r["epoch"] for r in first] == [1, 2, 3]
+    monkeypatch.setattr(training, "NETWORK_EPOCHS", 5)
+    resumed = training.neural_training_history(spark, d).collect()
+    assert [r["epoch"] for r in resumed] == [1, 2, 3, 4, 5]
+    assert [tuple(r) for r in resumed[:3]] == [tuple(r) for r in first]
+    assert all(0.0 <= r["train_accuracy"] <= 1.0 and r["train_loss"] >= 0 for r in resumed)
