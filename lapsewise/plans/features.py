@@ -84,23 +84,30 @@ def aligned(
     Side columns are prefixed ``med_`` and ``ds11_``. Only the named columns are
     read, so the scans prune everything else. An empty side table is an error.
     """
-    holders = read_table(spark, data_dir, "policyholders")
-    if holder_cols is not None:
-        holders = holders.select(*holder_cols)
-    table, n_h = with_position(holders, "row_no")
+    from concurrent.futures import ThreadPoolExecutor
+
+    def load(name: str, cols: list[str] | None) -> DataFrame:
+        df = read_table(spark, data_dir, name)
+        return df.select(*cols) if cols is not None else df
+
+    # the three position jobs are independent: submit them together
+    jobs = {"policyholders": (holder_cols, "position")}
+    if with_medical:
+        jobs["medical_profiles"] = (medical_cols, "_lw_pos")
+    if with_plans:
+        jobs["plan_sheet"] = (plan_cols, "_lw_pos")
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = {name: pool.submit(with_position, load(name, cols), "row_no", out)
+                   for name, (cols, out) in jobs.items()}
+        done = {name: f.result() for name, f in futures.items()}
+    table, n_h = done["policyholders"]
     n_m = n_p = None
     if with_medical:
-        med = read_table(spark, data_dir, "medical_profiles")
-        if medical_cols is not None:
-            med = med.select(*medical_cols)
-        med_pos, n_m = with_position(med, "row_no", out="_lw_pos")
+        med_pos, n_m = done["medical_profiles"]
         if n_m == 0:
             raise ValueError("medical_profiles has no rows; every holder needs a medical row")
     if with_plans:
-        plans = read_table(spark, data_dir, "plan_sheet")
-        if plan_cols is not None:
-            plans = plans.select(*plan_cols)
-        plan_pos, n_p = with_position(plans, "row_no", out="_lw_pos")
+        plan_pos, n_p = done["plan_sheet"]
         if n_p == 0:
             raise ValueError("plan_sheet has no rows; every holder needs a plan row")
     if with_medical:
