@@ -322,3 +322,21 @@ def model_comparison_by_segment(spark: SparkSession, data_dir: str) -> DataFrame
         F.split("_lw_g", r"\|")[0].alias("model"), F.split("_lw_g", r"\|")[1].alias("city_tier"),
         F.col("n_rows").alias("n_test"), "accuracy", "precision", "recall", "f1", "roc_auc",
     )
+
+
+def churn_scores_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean boosted-tree churn probability and predicted-churn share per sales region.
+
+    Regions come from the register (null region is its own group); every holder
+    counts once, scored as in ``churn_scores_all_holders``.
+    """
+    from lapsewise.sources.tables import read_table
+
+    scores = churn_scores_all_holders(spark, data_dir)
+    regions = read_table(spark, data_dir, "policyholders").select("row_no", "region")
+    return scores.join(regions, "row_no").groupBy("region").agg(
+        F.count(F.lit(1)).cast("long").alias("n_holders"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(F.col("predicted").cast("double")).alias("predicted_share"),
+        F.avg(F.col("churn").cast("double")).alias("churn_rate"),
+    )
