@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.llm import url_rules
+from lapsewise.llm import bpe, url_rules
 
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
              ("allow", "com/fr/"), ("block", "com/de/"))
@@ -26,3 +26,12 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     labelled = pages.withColumn("doc_id", number.try_cast("bigint")).join(labels, "doc_id").select("url", "bad")
     mined = url_rules.mine_block_rules(labelled, "url", "bad")
     return url_rules.judge_urls(pages, "url", URL_RULES, mined).select("page_id", "host", "path", "rule", "verdict", "confidence")
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode and decode every document, and return digests of the ids and of the decoded text."""
+    encoded = bpe.encode_texts(table(spark, folder, "documents").select("doc_id", "text"))
+    return encoded.select(
+        "doc_id", F.size("tokens").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
