@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.llm import bpe, url_rules
+from lapsewise.llm import bpe, line_dedup, minhash, url_rules
 
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
              ("allow", "com/fr/"), ("block", "com/de/"))
@@ -35,3 +35,14 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("tokens").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def repeated_line_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many lines it had, how many an earlier document already held, and a digest of the rest."""
+    kept = line_dedup.drop_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose sets of three-word shingles have a Jaccard similarity of at least 0.85."""
+    return minhash.near_duplicates(table(spark, folder, "documents"), words=3, percent=85)
