@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.llm import bpe, line_dedup, minhash, url_rules
+from lapsewise.llm import bpe, line_dedup, minhash, toxicity, url_rules
 
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
              ("allow", "com/fr/"), ("block", "com/de/"))
@@ -46,3 +46,21 @@ def repeated_line_digests(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose sets of three-word shingles have a Jaccard similarity of at least 0.85."""
     return minhash.near_duplicates(table(spark, folder, "documents"), words=3, percent=85)
+
+
+def labelled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with their toxicity labels, without the quarter that is held out for tests."""
+    labels = table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out())
+    return table(spark, folder, "documents").select("doc_id", "text", "lang").join(labels, "doc_id")
+
+
+def held_out():
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity; labels of held-out documents are never learned from."""
+    network = toxicity.train_toxicity(labelled_documents(spark, folder))
+    scored = toxicity.score_toxicity(table(spark, folder, "documents").select("doc_id", "text"), network)
+    return scored.select("doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))

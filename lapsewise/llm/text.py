@@ -37,23 +37,28 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, start and end of every word of texts that lie in ``data`` between ``offsets``; and each text's first word.
+def word_edges(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray = IS_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words of texts that lie in ``data`` between ``offsets``, and each text's first word.
 
-    Words are what stands between ASCII white space; upper and lower case of A-Z are equal.
+    A word is a run of bytes for which ``is_word`` holds: by default, what stands between ASCII white space.
     """
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = IS_WORD[data]
+    inside[1:-1] = is_word[data]
     starts = inside[1:-1] & ~inside[:-2]
     ends = inside[1:-1] & ~inside[2:]
     edges = offsets[(offsets > 0) & (offsets < len(data))]
     starts[edges] = inside[edges + 1]
     ends[edges - 1] = inside[edges]
-    starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
+    starts = np.flatnonzero(starts)
+    return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, *ends: np.ndarray) -> list[np.ndarray]:
+    """Hashes of the bytes from ``starts`` to each of ``ends``, with A-Z equal to a-z."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTES[data] * powers(BASE, len(data)), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * powers(INVERSE, len(data) + 1)[starts])
-    return hashes, starts, ends, np.searchsorted(starts, offsets)
+    scale = powers(INVERSE, len(data) + 1)[starts]
+    return [mix((sums[end] - sums[starts]) * scale) for end in ends]
 
 
 def grouped(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -71,7 +76,8 @@ def grouped(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def set_hashes(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """For each text, the sorted distinct hashes of its shingles; a text of fewer words is one shingle."""
     for data, offsets in grouped(texts):
-        hashes, _, _, first = word_hashes(data, offsets)
+        starts, ends, first = word_edges(data, offsets)
+        hashes, = span_hashes(data, starts, ends)
         shingles = np.zeros(max(0, len(hashes) - words + 1), np.uint64)
         for place in range(words):
             shingles += hashes[place:place + len(shingles)] * SEQUENCE[place]
