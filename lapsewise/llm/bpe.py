@@ -32,6 +32,7 @@ class TreeEncoder:
     """
 
     def __init__(self, spec: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core; Spark runs the tasks in parallel
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -47,7 +48,7 @@ class TreeEncoder:
 
     def encode_piece(self, text: str) -> np.ndarray:
         strings = text.encode().split()
-        new = list(set(strings) - self.cache.keys())
+        new = [s for s in set(strings) if s not in self.cache]
         if new:
             if len(self.cache) + len(new) > CACHED:
                 self.cache.clear()
