@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.llm import bpe, html_text, line_dedup, minhash, toxicity, url_rules
+from lapsewise.llm import bpe, decontamination, html_text, line_dedup, minhash, toxicity, url_rules
 
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
              ("allow", "com/fr/"), ("block", "com/de/"))
@@ -70,3 +70,10 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     pages = table(spark, folder, "pages").select("page_id", "url", "html")
     return html_text.extract_main_text(pages).select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and the share of it that was found."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    leaks = decontamination.find_leaks(documents, table(spark, folder, "benchmark"))
+    return leaks.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.item_id", "leak.share")

@@ -73,15 +73,23 @@ def grouped(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         start = end
 
 
-def set_hashes(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
-    """For each text, the sorted distinct hashes of its shingles; a text of fewer words is one shingle."""
+def shingle_hashes(texts: pa.Array, words: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Word hashes and hashes of all runs of so many words of some texts at a time, and each text's first word.
+
+    Runs go on into the next text: a text's own runs are those that start ``words - 1`` words before its end or earlier.
+    """
     for data, offsets in grouped(texts):
         starts, ends, first = word_edges(data, offsets)
         hashes, = span_hashes(data, starts, ends)
         shingles = np.zeros(max(0, len(hashes) - words + 1), np.uint64)
         for place in range(words):
             shingles += hashes[place:place + len(shingles)] * SEQUENCE[place]
-        shingles = mix(shingles)
+        yield hashes, mix(shingles), first
+
+
+def set_hashes(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
+    """For each text, the sorted distinct hashes of its shingles; a text of fewer words is one shingle."""
+    for hashes, shingles, first in shingle_hashes(texts, words):
         for start, end in zip(first[:-1], first[1:]):
             if end - start >= words:
                 yield np.unique(shingles[start:end - words + 1])
