@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.llm import bpe, decontamination, html_text, line_dedup, minhash, toxicity, url_rules
+from lapsewise.llm import bpe, decontamination, html_text, line_dedup, minhash, sharding, toxicity, url_rules
 
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
              ("allow", "com/fr/"), ("block", "com/de/"))
 
+SHARDS = tuple(f"shard-{i:04d}" for i in range(256))
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -77,3 +79,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     documents = table(spark, folder, "documents").select("doc_id", "text")
     leaks = decontamination.find_leaks(documents, table(spark, folder, "benchmark"))
     return leaks.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.item_id", "leak.share")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The training shard of every document, with its size, so that shards can be checked for balance."""
+    documents = table(spark, folder, "documents").select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_bytes"))
+    return sharding.assign_shards(documents, "doc_id", SHARDS).select("doc_id", "shard", "slot", "n_bytes")
