@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.llm import bpe, decontamination, html_text, line_dedup, minhash, sharding, toxicity, url_rules
+from lapsewise.llm import bpe, decontamination, embedding_dedup, html_text, line_dedup, minhash, sharding, toxicity, url_rules
 
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
              ("allow", "com/fr/"), ("block", "com/de/"))
@@ -50,20 +50,16 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return minhash.near_duplicates(table(spark, folder, "documents"), words=3, percent=85)
 
 
-def labelled_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents with their toxicity labels, without the quarter that is held out for tests."""
-    labels = table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out())
-    return table(spark, folder, "documents").select("doc_id", "text", "lang").join(labels, "doc_id")
-
-
-def held_out():
+def held_out() -> Column:
+    """Whether a document belongs to the quarter whose labels are kept for tests."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity; labels of held-out documents are never learned from."""
-    network = toxicity.train_toxicity(labelled_documents(spark, folder))
-    scored = toxicity.score_toxicity(table(spark, folder, "documents").select("doc_id", "text"), network)
+    documents = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    network = toxicity.train_toxicity(documents, table(spark, folder, "labels").where(~held_out()))
+    scored = toxicity.score_toxicity(documents.drop("lang"), network)
     return scored.select("doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
 
@@ -85,3 +81,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The training shard of every document, with its size, so that shards can be checked for balance."""
     documents = table(spark, folder, "documents").select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_bytes"))
     return sharding.assign_shards(documents, "doc_id", SHARDS).select("doc_id", "shard", "slot", "n_bytes")
+
+
+def similar_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the embeddings of each label that have a cosine of at least 0.98."""
+    return embedding_dedup.similar_vectors(table(spark, folder, "embeddings"), 0.98)
