@@ -20,6 +20,7 @@ from lapsewise.session import stage
 
 FUNCTIONS = 90  # hash functions; twice as many signature values
 BAND = 5  # values in a band: sets with a similarity of 0.8 share none of the 36 bands once in 10^6 times
+GROUP_ROWS = 2000  # documents that one task compares with each other, or with as many others
 SLACK = 0.14  # sketches may underrate a similarity by so much; four standard deviations at 0.8
 
 _random = np.random.default_rng(20)
@@ -69,6 +70,14 @@ def sign(words: int):
     return run
 
 
+def similar(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets have ``100 * intersection >= percent * union``."""
+    both = np.concatenate([one, two])
+    both.sort(kind="stable")  # merges sorted runs
+    common = int((both[1:] == both[:-1]).sum())
+    return 100 * common >= percent * (len(both) - common)
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full sets have ``100 * intersection >= percent * union``."""
 
@@ -76,9 +85,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             keep = []
             for one, two in zip(batch.column("set_a"), batch.column("set_b")):
-                one, two = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, two))
-                common = len(one) + len(two) - len(np.union1d(one, two))
-                keep.append(100 * common >= percent * (len(one) + len(two) - common))
+                keep.append(similar(np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(two.as_buffer(), np.uint64), percent))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("hashes").alias(f"set_{name}"))
@@ -89,9 +96,48 @@ def alike(percent: int) -> Column:
     """Whether sizes and sketches of ``x`` and ``y`` allow the similarity."""
     differs = [F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])
                            .bitwiseOR(F.col("x.sketch")[i + 3].bitwiseXOR(F.col("y.sketch")[i + 3]))) for i in range(3)]
-    most = int((1 - percent / 100 + SLACK) * 0.75 * 2 * FUNCTIONS) + 1  # unequal values differ in two bits 3 times in 4
     sizes = 100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles")
-    return sizes & (differs[0] + differs[1] + differs[2] <= most)
+    return sizes & (differs[0] + differs[1] + differs[2] <= most_differing(percent))
+
+
+def most_differing(percent: int) -> int:
+    """Values in which the sketches of sets with this similarity may differ; unequal ones show it 3 times in 4."""
+    return int((1 - percent / 100 + SLACK) * 0.75 * 2 * FUNCTIONS) + 1
+
+
+def links_within(groups: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that join different components within each group of ``first, doc_id, component``.
+
+    A group of more than ``GROUP_ROWS`` documents is cut into blocks, and each pair of blocks is compared in a
+    task of its own. Pairs are compared in place and only the links that join components come out.
+    """
+    sizes = stage(groups.groupBy("first").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+                  .where("low < high").select("first", F.ceil(F.col("n") / GROUP_ROWS).cast("int").alias("blocks")), "mixed-groups")
+    rows = (groups.join(sizes, "first").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("first", "doc_id", "component", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
+    rows = rows.join(sketches, "doc_id").join(sets, "doc_id")
+
+    def compare(group: pa.Table) -> pa.Table:
+        ids, block, size = (group[c].to_numpy() for c in ("doc_id", "block", "n_shingles"))
+        sketch = np.stack(group["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, 6).view(np.uint64))
+        hashes = [np.frombuffer(x.as_buffer(), np.uint64) for x in group["hashes"]]
+        _, part, n_parts = np.unique(group["component"].to_numpy(), return_inverse=True, return_counts=True)
+        found = []
+        for x in np.flatnonzero(part != n_parts.argmax()):  # the largest component needs no look inside
+            differs = np.bitwise_count((sketch[:, :3] ^ sketch[x, :3]) | (sketch[:, 3:] ^ sketch[x, 3:])).sum(1)
+            likely = (part != part[x]) & (differs <= most_differing(percent)) & (100 * np.minimum(size, size[x]) >= percent * np.maximum(size, size[x]))
+            if block.min() < block.max():
+                likely &= block != block[x]
+            likely = np.flatnonzero(likely)
+            for y in likely[differs[likely].argsort()]:
+                if part[x] != part[y] and similar(hashes[x], hashes[y], percent):
+                    found.append((ids[x], ids[y]))
+                    part[part == part[x]] = part[y]
+        pairs = np.array(found, np.int64).reshape(-1, 2)
+        return pa.table({"a": pairs[:, 0].copy(), "b": pairs[:, 1].copy()})
+
+    return rows.groupBy("first", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -104,8 +150,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     and are kept.
 
     Equal sets are merged first, so a huge group of copies is one entry. In each bucket the others are
-    compared with its first document; what this leaves in separate components is then compared within
-    the bucket, so groups that hang together cost one comparison per document and no link is lost.
+    compared with its first document. Where this leaves separate components among the documents that share a first
+    one, these are compared with each other, so groups that hang together cost one comparison per document
+    and no link is lost.
     """
     signed = stage(documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
                    .mapInArrow(sign(words), "doc_id long, n_shingles long, set_1 long, set_2 long, bands array<long>, sketch array<long>"), "signatures")
@@ -133,21 +180,15 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
              .where(alike(percent)).select(F.col("p.first").alias("a"), F.col("p.doc_id").alias("b")))
     links = stage(confirmed(stage(pairs, "star-pairs"), sets, percent), "star-links")
 
-    found = stage(connected_components(links), "star-components")
-    placed = stage(members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                   .withColumn("component", F.coalesce("component", "doc_id")), "placed-members")
-    mixed = stage(placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                             F.min_by("component", "doc_id").alias("main")).where("low < high").select("band", "main"), "mixed-buckets")
-    rest = stage(placed.join(mixed, "band").join(sketches, "doc_id").select("band", "main", "component", "doc_id", "n_shingles", "sketch"), "mixed-members")
-    pairs = (rest.where("component <> main").alias("x").join(rest.alias("y"), (F.col("x.band") == F.col("y.band"))
-             & (F.col("x.component") != F.col("y.component")) & alike(percent))
-             .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
-    more = confirmed(stage(pairs, "rest-pairs"), sets, percent)
+    found = stage(connected_components(links), "star-components").withColumnRenamed("node", "doc_id")
+    groups = members.select("first", "doc_id").distinct().join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    groups = stage(groups, "bucket-groups")
+    more = links_within(groups, sketches, sets, percent)
     joined = stage(connected_components(links.union(more)), "components")
 
-    groups = stage(copies.join(joined, F.col("first") == F.col("node"), "left")
+    classes = stage(copies.join(joined, F.col("first") == F.col("node"), "left")
                    .select("set_1", "set_2", F.coalesce("component", "first").alias("component_id")), "set-components")
-    result = signed.select("doc_id", "n_shingles", "set_1", "set_2").join(groups, ["set_1", "set_2"], "left")
+    result = signed.select("doc_id", "n_shingles", "set_1", "set_2").join(classes, ["set_1", "set_2"], "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return (result.withColumn("component_id", F.when(F.col("doc_id").isNotNull(), component))
             .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from lapsewise.llm.components import connected_components
+from lapsewise.llm import minhash
 from lapsewise.llm.minhash import near_duplicates
 
 
@@ -38,8 +39,9 @@ def near_copies(n, words, changes):
         yield " ".join(copy)
 
 
-@pytest.mark.parametrize("words,percent", [(3, 85), (5, 80)])
-def test_small_rows(spark, words, percent):
+@pytest.mark.parametrize("words,percent,group_rows", [(3, 85, 2000), (5, 80, 30)])
+def test_small_rows(spark, monkeypatch, words, percent, group_rows):
+    monkeypatch.setattr(minhash, "GROUP_ROWS", group_rows)
     random.seed(5)
     texts = [None, "", " \t\n", "one", "ONE\n", "one two", "one  two", "two one", "one two three", "É a b", "é a b", "ab c", "a bc"]
     for size, changes in ((60, 5), (200, 9), (800, 30)):
