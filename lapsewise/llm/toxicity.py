@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.llm.text import grouped, span_hashes, word_edges
+from lapsewise.session import stage
 
 SAMPLE = 3000  # texts of each class, at most on average, that the network learns from
 BEGINNINGS = (4, 5, 6)  # bytes
@@ -142,39 +143,41 @@ def best_threshold(scores: np.ndarray, positive: np.ndarray, negative: np.ndarra
     return float((scores[order[best]] + lower) / 2)
 
 
-def train_toxicity(labelled: DataFrame, sample: int = SAMPLE) -> TextNetwork:
-    """Learn from ``doc_id, text, lang, toxic`` (0 or 1; other rows teach nothing).
+def train_toxicity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> TextNetwork:
+    """Learn from ``documents`` (``doc_id, text, lang``) and ``labels`` (``doc_id, toxic``: 0 or 1; other rows teach nothing).
 
     The network sees about ``sample`` texts of each class, chosen by a hash of ``doc_id``; the
-    calibration and the thresholds by language come from all rows. Without rows of both
-    classes all scores are near the share of toxic rows.
+    calibration and the thresholds by language come from all labelled documents. Without rows of both
+    classes all scores are near the share of toxic rows. No text is shuffled: labels go to the
+    texts for the sample, and scores go to the labels for the calibration.
     """
-    labelled = labelled.where("toxic IN (0, 1)").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "lang", F.col("toxic").cast("int").alias("toxic"))
-    sizes = dict(map(tuple, labelled.groupBy("toxic").count().collect()))
+    labels = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    documents = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "lang")
+    sizes = dict(map(tuple, labels.groupBy("toxic").count().collect()))
     draw = F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(1_000_000))
-    chosen = [(F.col("toxic") == k) & (draw < int(1_000_000 * min(1, sample / n))) for k, n in sizes.items()]
+    chosen = [(F.col("toxic") == k) & (draw < int(1_000_000 * min(1, sample / n))) for k, n in sizes.items()] or [F.lit(False)]
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [x.tobytes() for x in word_features(batch.column(0))]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1)], names=["features", "toxic"])
+            rows = [x.tobytes() for x in word_features(batch.column(1))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary()), batch.column(2)], names=["doc_id", "features", "toxic"])
 
-    rows = (labelled.where(chosen[0] | chosen[-1]).orderBy(F.xxhash64("doc_id"), "text").select("text", "toxic")
-            .mapInArrow(features, "features binary, toxic int").toArrow()) if chosen else pa.table({"features": [], "toxic": []})
+    rows = (documents.join(F.broadcast(labels.where(chosen[0] | chosen[-1])), "doc_id").select("doc_id", "text", "toxic")
+            .mapInArrow(features, "doc_id long, features binary, toxic int").orderBy(F.xxhash64("doc_id"), "features").toArrow())
     texts = [np.frombuffer(x.as_buffer(), np.uint32).reshape(-1, 1 + len(BEGINNINGS)) for x in rows["features"]]
-    labels = np.array(rows["toxic"].to_pylist(), np.float64)
-    network = TextNetwork.start(texts, labels)
-    network.learn(texts, labels)
+    answers = rows["toxic"].to_numpy().astype(np.float64)
+    network = TextNetwork.start(texts, answers)
+    network.learn(texts, answers)
 
-    sent = labelled.sparkSession.sparkContext.broadcast(network)
+    sent = documents.sparkSession.sparkContext.broadcast(network)
 
     def logits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            steps = np.round(np.clip(sent.value.logits(batch.column(0)), -50, 50) * 10).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(steps), *batch.columns[1:]], names=["step", "lang", "toxic"])
+            steps = np.round(np.clip(sent.value.logits(batch.column(1)), -50, 50) * 10).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(steps), batch.column(2)], names=["doc_id", "step", "lang"])
 
-    counts = (labelled.select("text", "lang", "toxic").mapInArrow(logits, "step int, lang string, toxic int")
-              .groupBy("lang", "step").agg(F.sum("toxic").alias("yes"), F.sum(1 - F.col("toxic")).alias("no")))
+    counts = stage(documents.mapInArrow(logits, "doc_id long, step int, lang string").join(labels, "doc_id")
+                   .groupBy("lang", "step").agg(F.sum("toxic").alias("yes"), F.sum(1 - F.col("toxic")).alias("no")), "score-counts")
     by_language = (counts.groupBy("lang").agg(F.collect_list(F.struct("step", "yes", "no")).alias("steps"), F.sum(F.col("yes") + F.col("no")).alias("n")))
     total = np.array(counts.groupBy("step").agg(F.sum("yes"), F.sum("no")).orderBy("step").collect(), np.float64).reshape(-1, 3)
     if len(total):
