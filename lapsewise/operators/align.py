@@ -63,10 +63,8 @@ def attach_group_count(
     if fits_broadcast(df, n_keys):
         right = F.broadcast(totals.withColumnRenamed(key, "_lw_key"))
         return df.join(right, df[key].eqNullSafe(right["_lw_key"]), "left").drop("_lw_key")
-    lookup = (
-        by_salt.select(F.col(key).alias("_lw_key"), "_lw_salt")
-        .join(totals.withColumnRenamed(key, "_lw_key"), ["_lw_key"])
-    )
+    keys, sums = by_salt.select(F.col(key).alias("_lw_key"), "_lw_salt"), totals.withColumnRenamed(key, "_lw_total_key")
+    lookup = keys.join(sums, keys["_lw_key"].eqNullSafe(sums["_lw_total_key"])).drop("_lw_total_key")
     joined = salted.join(
         lookup,
         salted[key].eqNullSafe(lookup["_lw_key"]) & (salted["_lw_salt"] == lookup["_lw_salt"]),

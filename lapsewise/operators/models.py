@@ -52,11 +52,11 @@ def train_logistic(train: DataFrame, features: Sequence[str], label: str, max_it
 
 def train_forest(
     train: DataFrame, features: Sequence[str], label: str, trees: int = 200, weighted: bool = True,
-    max_depth: int = 12, seed: int = 42,
+    max_depth: int = 30, seed: int = 42,
 ) -> Trained:
     """Gini random forest on bootstrap samples, two features tried per split.
 
-    Spark grows trees to at most depth 30; ``max_depth`` bounds them explicitly.
+    Trees grow until their leaves are pure or at ``max_depth``; 30 is the deepest that Spark allows.
     """
     data = assemble(train, features)
     kwargs = {}
@@ -66,7 +66,7 @@ def train_forest(
     rf = RandomForestClassifier(
         featuresCol=FEATURES, labelCol=label, numTrees=trees, impurity="gini", bootstrap=True,
         featureSubsetStrategy=str(max(1, int(len(features) ** 0.5))), maxDepth=max_depth, maxBins=64,
-        maxMemoryInMB=1024,
+        maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10,
         minInstancesPerNode=1, seed=seed, **kwargs,
     )
     return Trained("forest", rf.fit(data), tuple(features))

@@ -42,7 +42,8 @@ def _numeric_buckets(df: DataFrame, col: str, n_buckets: int) -> DataFrame:
     if n_buckets <= 1:
         return df.withColumn(_BUCKET, F.lit(0))
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    row = df.agg(F.percentile_approx(F.col(col).cast("double"), probs, 10000).alias("s")).first()
+    accuracy = max(10_000, 20 * n_buckets)  # buckets stay even however many there are
+    row = df.agg(F.percentile_approx(F.col(col).cast("double"), probs, accuracy).alias("s")).first()
     splits = sorted({float(v) for v in (row["s"] or []) if v is not None and not math.isnan(v)})
     if not splits:
         return df.withColumn(_BUCKET, F.lit(0))
@@ -159,96 +160,66 @@ def order_statistics(
     counts: Mapping[str, int] | None = None,
     cap: int | None = None,
 ) -> dict[str, list]:
-    """Exact k-th smallest non-null values (0-based ranks) of numeric columns.
-
-    Each pass is one aggregation over ``df`` for all requests together. A bracket
-    ``[lo, hi]`` known to hold the wanted rank is narrowed with ``percentile_approx``
-    until it holds at most ``cap`` values, which are then sorted in one task. Pass
-    a staged table: it is scanned a few times. NaN counts as missing.
+    """Exact k-th smallest non-null values (0-based ranks) of numeric columns; None for a rank outside the data.
+
+    A rank is known to lie strictly between two values. While more than ``cap`` values are in there,
+    two approximate percentiles around the rank divide them, and one count per part shows
+    which part holds it. A rank that falls on a percentile itself is settled, however often that
+    value repeats; otherwise both leave the bracket, so it shrinks each time. The last values are sorted in one
+    task. Each pass is one aggregation for all requests together. Pass a staged table: it is
+    scanned a few times. NaN counts as missing.
     """
     cap = cap or conf_int(df.sparkSession, SELECT_CAP, 200_000)
-    targets = []  # [col, k, lo, hi, below, n_in, vmin, vmax, value, done]
-    for col, ks in requests.items():
-        for k in ks:
-            targets.append({"col": col, "k": int(k), "lo": None, "hi": None, "below": 0,
-                             "n_in": None if counts is None else counts.get(col), "value": None,
-                             "done": False, "vmin": None, "vmax": None})
-
-    def in_bracket(t):
+    if counts is None:
+        row = df.agg(*[F.count(_clean(df, c)).alias(c) for c in requests]).first()
+        counts = row.asDict()
+    targets = [{"col": c, "k": int(k), "rank": int(k), "n": int(counts[c]), "low": None, "high": None, "value": None}
+               for c, ks in requests.items() for k in ks]
+
+    def inside(t):
         x = _clean(df, t["col"])
         cond = x.isNotNull()
-        if t["lo"] is not None:
-            cond = cond & (x >= F.lit(t["lo"]))
-        if t["hi"] is not None:
-            cond = cond & (x <= F.lit(t["hi"]))
-        return cond, x
-
-    for _ in range(12):
-        todo = [t for t in targets if not t["done"]]
-        if not todo:
-            break
-        # 1) counts of the current brackets, when unknown
-        need_count = [t for t in todo if t["n_in"] is None]
-        if need_count:
-            exprs = []
-            for i, t in enumerate(need_count):
-                cond, x = in_bracket(t)
-                exprs.append(F.count_if(cond).alias(f"n{i}"))
-                exprs.append(F.min(F.when(cond, x)).alias(f"mn{i}"))
-                exprs.append(F.max(F.when(cond, x)).alias(f"mx{i}"))
-                if t["lo"] is not None:
-                    exprs.append(F.count_if(_clean(df, t["col"]) < F.lit(t["lo"])).alias(f"b{i}"))
-            row = df.agg(*exprs).first()
-            for i, t in enumerate(need_count):
-                t["n_in"] = int(row[f"n{i}"])
-                t["vmin"], t["vmax"] = row[f"mn{i}"], row[f"mx{i}"]
-                t["below"] = int(row[f"b{i}"]) if t["lo"] is not None else 0
-                local = t["k"] - t["below"]
-                if local < 0 or local >= t["n_in"]:
-                    if t["lo"] is None and t["hi"] is None:
-                        t["done"] = True  # rank outside the data
-                        continue
-                    # the approximate bracket missed the rank: widen and recount
-                    if local < 0:
-                        t["lo"] = None
-                    else:
-                        t["hi"] = None
-                    t["n_in"] = None
-                elif t["vmin"] == t["vmax"]:
-                    t["value"], t["done"] = t["vmin"], True
-        todo = [t for t in targets if not t["done"] and t["n_in"] is not None]
-        if not todo:
-            continue
-        # 2) small brackets: sort them in one task each and pick the rank
-        small = [t for t in todo if t["n_in"] <= cap]
+        if t["low"] is not None:
+            cond = cond & (x > F.lit(t["low"]))
+        if t["high"] is not None:
+            cond = cond & (x < F.lit(t["high"]))
+        return F.when(cond, x)
+
+    todo = [t for t in targets if 0 <= t["rank"] < t["n"]]
+    while todo:
+        small, large = [t for t in todo if t["n"] <= cap], [t for t in todo if t["n"] > cap]
         if small:
-            exprs = []
-            for i, t in enumerate(small):
-                cond, x = in_bracket(t)
-                exprs.append(
-                    F.element_at(
-                        F.array_sort(F.collect_list(F.when(cond, x))), F.lit(t["k"] - t["below"] + 1)
-                    ).alias(f"v{i}")
-                )
-            row = df.agg(*exprs).first()
+            row = df.agg(*[F.element_at(F.array_sort(F.collect_list(inside(t))), t["rank"] + 1).alias(f"v{i}")
+                           for i, t in enumerate(small)]).first()
             for i, t in enumerate(small):
-                t["value"], t["done"] = row[f"v{i}"], True
-        # 3) large brackets: narrow with approximate percentiles inside the bracket
-        large = [t for t in todo if t["n_in"] > cap]
+                t["value"] = row[i]
         if large:
             exprs = []
             for i, t in enumerate(large):
-                cond, x = in_bracket(t)
-                n = t["n_in"]
-                accuracy = int(min(1_000_000, max(10_000, 8 * n // cap)))
-                margin = 2.0 / accuracy + 1.0 / n
-                p = (t["k"] - t["below"]) / max(n - 1, 1)
-                probs = [max(0.0, p - margin), min(1.0, p + margin)]
-                exprs.append(F.percentile_approx(F.when(cond, x), probs, accuracy).alias(f"p{i}"))
+                accuracy = int(min(1_000_000, max(10_000, 8 * t["n"] // cap)))
+                margin, p = 2.0 / accuracy + 1.0 / t["n"], t["rank"] / (t["n"] - 1)
+                exprs.append(F.percentile_approx(inside(t), [max(0.0, p - margin), min(1.0, p + margin)], accuracy).alias(f"p{i}"))
+            pivots = df.agg(*exprs).first()
+            exprs = []
+            for i, (t, (one, two)) in enumerate(zip(large, pivots)):
+                x = inside(t)
+                parts = [x < F.lit(one), x == F.lit(one), (x > F.lit(one)) & (x < F.lit(two)), (x == F.lit(two)) & (x > F.lit(one))]
+                exprs += [F.count_if(part).alias(f"n{i}_{j}") for j, part in enumerate(parts)]
             row = df.agg(*exprs).first()
-            for i, t in enumerate(large):
-                lo, hi = row[f"p{i}"]
-                t["lo"], t["hi"], t["n_in"] = lo, hi, None
+            for i, (t, (one, two)) in enumerate(zip(large, pivots)):
+                before, at_one, between, at_two = row[4 * i:4 * i + 4]
+                if t["rank"] < before:
+                    t["high"], t["n"] = one, before
+                elif t["rank"] < before + at_one:
+                    t["value"] = one
+                elif t["rank"] < before + at_one + between:
+                    t["low"], t["high"], t["n"], t["rank"] = one, two, between, t["rank"] - before - at_one
+                elif t["rank"] < before + at_one + between + at_two:
+                    t["value"] = two
+                else:
+                    gone = before + at_one + between + at_two
+                    t["low"], t["n"], t["rank"] = two, t["n"] - gone, t["rank"] - gone
+        todo = [t for t in todo if t["value"] is None]
     return {col: [t["value"] for t in targets if t["col"] == col] for col in requests}
 
 

@@ -50,14 +50,15 @@ def test_group_count_salted_path(spark):
     # a hot key with a third of the rows, forced through the salted shuffle join
     spark.conf.set("lapsewise.broadcast.maxRows", "1")
     try:
-        keys = ["hot"] * 300 + [f"k{i % 50}" for i in range(600)]
+        keys = ["hot"] * 300 + [f"k{i % 50}" for i in range(600)] + [None] * 7
         df = spark.createDataFrame(list(enumerate(keys)), "row_no long, k string")
         got = attach_group_count(df, "k", "n", salt_col="row_no").collect()
     finally:
         spark.conf.unset("lapsewise.broadcast.maxRows")
-    assert len(got) == 900
+    assert len(got) == 907
+    assert {r["n"] for r in got if r["k"] is None} == {7}
     assert {r["n"] for r in got if r["k"] == "hot"} == {300}
-    assert {r["n"] for r in got if r["k"] != "hot"} == {12}
+    assert {r["n"] for r in got if r["k"] not in ("hot", None)} == {12}
 
 
 def test_cyclic_align(spark):
@@ -109,6 +110,14 @@ def test_order_statistics_narrowing(spark):
     assert got == [s[k] for k in ranks]
 
 
+def test_order_statistics_between_heavy_neighbours(spark):
+    half = spark.range(200_002).select((F.col("id") % 2).cast("double").alias("x"))
+    assert exact_percentiles(half, ["x"], 0.5) == {"x": 0.5}
+    values = [1.0] * 40 + [2.0] * 41 + [float(v) for v in range(3, 30)] + [30.0] * 60
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    assert order_statistics(df, {"x": range(-1, len(values) + 1)}, cap=5)["x"] == [None, *values, None]
+
+
 def test_exact_percentiles(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,), (10.0,)], "x double")
     assert exact_percentiles(df, ["x"], 0.9)["x"] == pytest.approx(7.6)
