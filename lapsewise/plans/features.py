@@ -28,7 +28,7 @@ from lapsewise.functions import (
 from lapsewise.functions.numeric import bucket_labels
 from lapsewise.operators.align import attach_group_count, cyclic_align, prefix_columns
 from lapsewise.operators.ordering import exact_percentiles, with_position
-from lapsewise.session import stage
+from lapsewise.session import publish, source_tag, stage
 from lapsewise.sources.tables import MEDICAL_PROFILES, PLAN_SHEET, POLICYHOLDERS, read_table
 
 # Weights of the min-max scaled risk inputs in the risk score, in the order
@@ -362,7 +362,7 @@ def churn_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_holders"),
         F.sum(F.col(LABEL)).cast("long").alias("n_churned"),
     )
-    total = F.sum("n_holders").over(_whole())
+    total = F.lit(lf.count())
     return seg.select(
         "city_tier", "family_floater_flag", "smoker", "n_holders", "n_churned",
         (F.col("n_churned") / F.col("n_holders")).alias("churn_rate"),
@@ -370,12 +370,6 @@ def churn_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _whole():
-    from pyspark.sql import Window
-
-    return Window.partitionBy(F.lit(0))
-
-
 def region_churn_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rate, mean premium burden and mean engagement per sales region."""
     lf = labelled_features(spark, data_dir)
@@ -415,9 +409,7 @@ def _nan(df: DataFrame, c: str) -> F.Column:
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature job: feature table written to the output folder, handbook statistics beside it."""
     from lapsewise.plans.workbooks import handbook_summary
-    from lapsewise.session import output_path
 
-    path = output_path(spark, "feature_table")
-    feature_table(spark, data_dir).write.mode("overwrite").parquet(path)
-    handbook_summary(spark, data_dir).write.mode("overwrite").parquet(output_path(spark, "handbook_summary"))
-    return spark.read.parquet(path)
+    tag = source_tag(data_dir)
+    publish(handbook_summary(spark, data_dir), f"handbook_summary/{tag}")
+    return publish(feature_table(spark, data_dir), f"feature_table/{tag}")

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import importlib
+import inspect
 import json
 
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewise.files import file_system, list_files, read_json, write_json
 from lapsewise.operators import metrics as M
 from lapsewise.operators import models as ML
 from lapsewise.operators.sampling import class_weights as _class_weights, stratified_split
 from lapsewise.operators.validation import TARGET
 from lapsewise.plans.features import FEATURE_COLUMNS
 from lapsewise.plans.modelling import processed_dataset
-from lapsewise.session import output_path, stage
+from lapsewise.session import output_path, publish, source_tag, stage
+from lapsewise.sources.tables import table_path
 
 TEST_SIZE = 0.2
 SEED = 42
@@ -28,10 +33,7 @@ MODEL_NAMES = ("logistic", "forest", "boosted", "network")
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Processed rows tagged 'train' or 'test' by an exact seeded stratified split (written once)."""
     processed = processed_dataset(spark, data_dir)
-    tagged = stratified_split(processed, TARGET, "row_no", TEST_SIZE, SEED)
-    path = output_path(spark, "split")
-    tagged.write.mode("overwrite").partitionBy("side").parquet(path)
-    return spark.read.parquet(path)
+    return stage(stratified_split(processed, TARGET, "row_no", TEST_SIZE, SEED), "split")
 
 
 def stratified_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,44 +63,40 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return _class_weights(train, TARGET)
 
 
-def _input_tag(spark: SparkSession, data_dir: str) -> str:
-    """Digest of the source files' paths, sizes and modification times."""
-    import hashlib
+def _model_tag(spark: SparkSession, data_dir: str, *settings) -> str:
+    """Digest of everything that shapes a model: all source files at every level, the split, the features, its settings."""
+    files = [list_files(spark, table_path(data_dir, name)) for name in ("policyholders", "medical_profiles", "plan_sheet")]
+    shaping = [files, TEST_SIZE, SEED, FEATURE_COLUMNS, settings]
+    return source_tag(json.dumps(shaping, sort_keys=True))
 
-    from lapsewise.sources.tables import table_path
 
-    jvm = spark.sparkContext._jvm
-    parts = [data_dir]
-    for name in ("policyholders", "medical_profiles", "plan_sheet"):
-        p = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
-        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        for st in fs.listStatus(p):
-            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()[:20]
+def _settings(name: str) -> list:
+    """What a model's training is called with, and the defaults of everything else."""
+    train, given = {
+        "logistic": (ML.train_logistic, []), "forest": (ML.train_forest, [FOREST_TREES]),
+        "boosted": (ML.train_boosted, [BOOSTING_ROUNDS]), "network": (ML.train_network, [NETWORK_HIDDEN]),
+    }[name]
+    return [str(inspect.signature(train)), *given]
 
 
 _MODEL_CLASSES = {
     "logistic": ("pyspark.ml.classification", "LogisticRegressionModel", False),
     "forest": ("pyspark.ml.classification", "RandomForestClassificationModel", False),
     "boosted": ("pyspark.ml.classification", "GBTClassificationModel", False),
-    "network": ("pyspark.ml.classification", "MultilayerPerceptronClassificationModel", True),
 }
 
 
 def fitted(spark: SparkSession, data_dir: str, name: str, train: DataFrame) -> ML.Trained:
-    """The model ``name`` fitted on the training side; reused while the inputs are unchanged.
+    """The model ``name`` fitted on the training side; reused while its inputs and settings are unchanged.
 
-    Fitted models are saved under the output folder, keyed by a digest of the source
-    files, so the jobs that share a model (hold-out scores, comparison, scoring every
-    holder) fit it once.
+    Fitted models are saved under the output folder, so the jobs that share a model (hold-out
+    scores, comparison, scoring every holder) fit it once.
     """
-    import importlib
-
-    path = output_path(spark, f"models/{_input_tag(spark, data_dir)}/{name}")
+    if name == "network":
+        return network_by_epochs(spark, data_dir, train)[0]
+    path = output_path(spark, f"models/{_model_tag(spark, data_dir, _settings(name))}/{name}")
     module, cls, inclusive = _MODEL_CLASSES[name]
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path + "/metadata/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    marker, fs = file_system(spark, path + "/metadata/_SUCCESS")
     if fs.exists(marker):
         model = getattr(importlib.import_module(module), cls).load(path)
         return ML.Trained(name, model, tuple(FEATURE_COLUMNS), inclusive)
@@ -107,7 +105,7 @@ def fitted(spark: SparkSession, data_dir: str, name: str, train: DataFrame) -> M
     return trained
 
 
-def fit(name: str, train: DataFrame, on_epoch=None) -> ML.Trained:
+def fit(name: str, train: DataFrame) -> ML.Trained:
     feats = list(FEATURE_COLUMNS)
     if name == "logistic":
         return ML.train_logistic(train, feats, TARGET)
@@ -115,9 +113,6 @@ def fit(name: str, train: DataFrame, on_epoch=None) -> ML.Trained:
         return ML.train_forest(train, feats, TARGET, trees=FOREST_TREES, weighted=True, seed=SEED)
     if name == "boosted":
         return ML.train_boosted(train, feats, TARGET, rounds=BOOSTING_ROUNDS, seed=SEED)
-    if name == "network":
-        return ML.train_network(train, feats, TARGET, hidden=NETWORK_HIDDEN, epochs=NETWORK_EPOCHS, seed=SEED,
-                                on_epoch=on_epoch)
     raise ValueError(f"unknown model {name!r}")
 
 
@@ -211,94 +206,49 @@ def feature_importance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, importance double, rank int, relative double, mean_importance double")
 
 
-def neural_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean training loss and accuracy after each of the 25 epochs.
+def network_by_epochs(spark: SparkSession, data_dir: str, train: DataFrame) -> tuple[ML.Trained, list[dict]]:
+    """The network fitted epoch by epoch, and its training loss and accuracy after each.
 
-    The weights of every finished epoch are written to the output folder; a rerun
-    resumes after the last written epoch instead of starting over.
+    Every finished epoch's model is saved under the output folder, so a later call, also in another
+    session, goes on after the last one, and all jobs share one network.
     """
-    train, _ = _sides(spark, data_dir)
-    train = stage(train, "network-train")
-    shape = "-".join(str(h) for h in NETWORK_HIDDEN)
-    state_dir = output_path(spark, f"network_history/{_input_tag(spark, data_dir)}-{shape}")
-    history_path = f"{state_dir}/history.json"
-    weights_path = f"{state_dir}/weights.json"
-    history = _read_json(spark, history_path) or []
-    weights = _read_json(spark, weights_path) if history else None
-    if weights is not None and weights.get("epoch") != len(history):
-        history = history[: weights.get("epoch", 0)]
-    done = len(history)
-
-    def record(epoch: int, model) -> None:
+    base = output_path(spark, f"network/{_model_tag(spark, data_dir, _settings("network"))}")
+    history = read_json(spark, f"{base}/history.json") or []
+    load = lambda epoch: ML.Trained("network", MultilayerPerceptronClassificationModel.load(f"{base}/epoch-{epoch}"), tuple(FEATURE_COLUMNS), True)
+
+    def record(_: int, model) -> None:
         scored = ML.score(ML.Trained("network", model, tuple(FEATURE_COLUMNS), True), train, keep=[TARGET])
         row = scored.agg(
             F.avg(M.cross_entropy(TARGET, "probability")).alias("loss"),
             F.avg((F.col("predicted") == F.col(TARGET)).cast("double")).alias("acc"),
         ).first()
-        history.append({"epoch": done + epoch, "train_loss": float(row["loss"]), "train_accuracy": float(row["acc"])})
-        # weights first: a stop between the two writes leaves history one epoch behind, never ahead
-        _write_json(spark, weights_path, {"epoch": done + epoch, "weights": list(model.weights.toArray())})
-        _write_json(spark, history_path, history)
-
-    remaining = NETWORK_EPOCHS - done
-    if remaining > 0:
-        from pyspark.ml.linalg import Vectors
-
-        initial = Vectors.dense(weights["weights"]) if weights is not None and done else None
-        ML.train_network(train, list(FEATURE_COLUMNS), TARGET, hidden=NETWORK_HIDDEN, epochs=remaining, seed=SEED,
-                         initial_weights=initial, on_epoch=record)
-    rows = [(h["epoch"], h["train_loss"], h["train_accuracy"]) for h in history[:NETWORK_EPOCHS]]
-    return spark.createDataFrame(rows, "epoch int, train_loss double, train_accuracy double")
+        epoch = len(history) + 1
+        model.write().overwrite().save(f"{base}/epoch-{epoch}")
+        history.append({"epoch": epoch, "train_loss": float(row["loss"]), "train_accuracy": float(row["acc"])})
+        write_json(spark, f"{base}/history.json", history)  # last: an epoch counts once its model is saved
+
+    if len(history) < NETWORK_EPOCHS:
+        train = stage(train, "network-train")
+        ML.train_network(train, list(FEATURE_COLUMNS), TARGET, hidden=NETWORK_HIDDEN, epochs=NETWORK_EPOCHS - len(history), seed=SEED,
+                         initial_weights=load(len(history)).model.weights if history else None, on_epoch=record)
+    return load(NETWORK_EPOCHS), history[:NETWORK_EPOCHS]
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _read_json(spark: SparkSession, path: str):
-    p, fs = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-    finally:
-        stream.close()
-    text = "\n".join(lines)
-    return json.loads(text) if text.strip() else None
-
-
-def _write_json(spark: SparkSession, path: str, value) -> None:
-    """Replace a small state file by writing a sibling and renaming it over the old one."""
-    p, fs = _fs(spark, path)
-    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + ".tmp")
-    out = fs.create(tmp, True)
-    out.write(bytearray(json.dumps(value).encode("utf-8")))
-    out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+def neural_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean training loss and accuracy after each of the 25 epochs of the network that ``train_neural_network`` tests."""
+    _, history = network_by_epochs(spark, data_dir, _sides(spark, data_dir)[0])
+    rows = [(h["epoch"], h["train_loss"], h["train_accuracy"]) for h in history]
+    return spark.createDataFrame(rows, "epoch int, train_loss double, train_accuracy double")
 
 
 def churn_scores_all_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every holder scored by the boosted-tree model fitted on the training side (written as a table)."""
-    train, _ = _sides(spark, data_dir)
-    trained = fitted(spark, data_dir, "boosted", train)
-    processed = processed_dataset(spark, data_dir)
-    scored = ML.score(trained, processed, keep=["row_no", TARGET]).select(
+    rows = split_rows(spark, data_dir)
+    trained = fitted(spark, data_dir, "boosted", rows.where(F.col("side") == "train").drop("side"))
+    scored = ML.score(trained, rows, keep=["row_no", TARGET]).select(
         "row_no", "probability", "predicted", F.col(TARGET).cast("int").alias("churn")
     )
-    path = output_path(spark, "churn_scores")
-    scored.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return publish(scored, f"churn_scores/{source_tag(data_dir)}")
 
 
 def model_comparison_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 BROADCAST_MAX_ROWS = "lapsewise.broadcast.maxRows"  # [1_000_000] largest side table broadcast by row count
 SALT_BUCKETS = "lapsewise.skew.saltBuckets"  # [32] splits of a hot key in a salted join
 SELECT_CAP = "lapsewise.select.maxCollect"  # [200_000] values sorted in one task for an exact order statistic
-OUTPUT_DIR = "lapsewise.output.dir"  # [<checkpoint dir>/lapsewise-output] where jobs write their tables
+OUTPUT_DIR = "lapsewise.output.dir"  # [<spark.checkpoint.dir>/lapsewise-output] where jobs write their tables
 
 
 def conf_int(spark: SparkSession, key: str, default: int) -> int:
@@ -38,12 +38,28 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/lapsewise-stage/{name}-{uuid.uuid4().hex}"
 
 
+def storage_root(spark: SparkSession) -> str:
+    """The checkpoint folder as configured, the same in every session; Spark works in a random subfolder of it."""
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    return named.rstrip("/") if named else checkpoint_dir(spark).rstrip("/").rpartition("/")[0]
+
+
 def output_path(spark: SparkSession, name: str) -> str:
     """Location of a named job output; ``lapsewise.output.dir`` overrides the default."""
-    base = spark.conf.get(OUTPUT_DIR, None)
-    if not base:
-        base = f"{checkpoint_dir(spark).rstrip('/')}/lapsewise-output"
-    return os.path.join(base, name) if "://" not in base else f"{base.rstrip('/')}/{name}"
+    base = spark.conf.get(OUTPUT_DIR, None) or f"{storage_root(spark)}/lapsewise-output"
+    return f"{base.rstrip('/')}/{name}"
+
+
+def source_tag(source: str) -> str:
+    """Short name for a data folder or file, for use in output paths."""
+    return hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+
+def publish(df: DataFrame, name: str) -> DataFrame:
+    """Write a named output, replacing an earlier one, and return a copy that later calls leave alone."""
+    copy = stage(df, name.replace("/", "-"))
+    copy.write.mode("overwrite").parquet(output_path(df.sparkSession, name))
+    return copy
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:

@@ -2,37 +2,27 @@
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.functions.text import normalize_category
 from lapsewise.plans.features import city_tier_column
-from lapsewise.session import output_path
+from lapsewise.session import output_path, source_tag
 from lapsewise.sources.tables import POLICYHOLDERS, table_path
-from lapsewise.streaming.versioned import VersionedTable
+from lapsewise.streaming.versioned import VersionedTable, stream_files, stream_state
 
 COUNTS_SCHEMA = "city_norm string, n_rows bigint, city_tier string"
 
 
-def city_count_stream(spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = None,
-    file_glob: str | None = None,
-):
+def city_count_stream(spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = None):
     """Stateful count per city (state in the checkpoint), each batch's totals written as a snapshot."""
     table = VersionedTable(spark, target, COUNTS_SCHEMA)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         table.write(batch_id, batch.select("city_norm", "n_rows", city_tier_column("n_rows").alias("city_tier")))
 
-    reader = spark.readStream.schema(POLICYHOLDERS)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
     counts = (
-        reader.parquet(source)
+        stream_files(spark, source, POLICYHOLDERS, max_files)
         .select(normalize_category("city").alias("city_norm"))
         .groupBy("city_norm")
         .agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
@@ -50,9 +40,7 @@ def city_count_stream(spark: SparkSession, source: str, target: str, checkpoint:
 def city_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per normalised city and the city tier, maintained over the register stream."""
     src = table_path(data_dir, "policyholders")
-    folder, name = os.path.split(src)
-    tag = hashlib.sha1(src.encode("utf-8")).hexdigest()[:16]
-    base = output_path(spark, f"city_counts_stream/{tag}")
-    query, table = city_count_stream(spark, folder, f"{base}/table", f"{base}/_checkpoint", file_glob=name)
+    base = stream_state(spark, output_path(spark, f"city_counts_stream/{source_tag(src)}"), src)
+    query, table = city_count_stream(spark, src, f"{base}/table", f"{base}/_checkpoint")
     query.awaitTermination()
     return table.read()

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.session import output_path
+from lapsewise.session import output_path, source_tag
 from lapsewise.sources.tables import POLICYHOLDERS, read_table, table_path
-from lapsewise.streaming.versioned import VersionedTable
+from lapsewise.streaming.versioned import VersionedTable, stream_files, stream_state
 
 HOLDER_COLUMNS = tuple(POLICYHOLDERS.fieldNames())
 CURRENT_SCHEMA = (
@@ -47,23 +44,17 @@ def merge_latest(current: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _source_tag(path: str) -> str:
-    return hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
-
-
 def holders_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the whole register into the current-holders table (rerun-safe) and return it."""
     src = table_path(data_dir, "policyholders")
-    folder, name = os.path.split(src)
-    table = VersionedTable(spark, output_path(spark, f"current_holders/{_source_tag(src)}"), CURRENT_SCHEMA)
-    # a full run replaces the table: it starts from nothing rather than the previous result
-    table.write(0, merge_latest(spark.createDataFrame([], CURRENT_SCHEMA), read_table(spark, data_dir, "policyholders")))
+    table = VersionedTable(spark, output_path(spark, f"current_holders/{source_tag(src)}"), CURRENT_SCHEMA)
+    # a full run starts from nothing, and writes a new snapshot beside the previous result
+    last = table.latest_before()
+    table.write(0 if last is None else last + 1, merge_latest(spark.createDataFrame([], CURRENT_SCHEMA), read_table(spark, data_dir, "policyholders")))
     return table.read()
 
 
-def ingest_stream(spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = None,
-    file_glob: str | None = None,
-):
+def ingest_stream(spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = None):
     """Start a stream that merges every micro-batch of register files into ``target``.
 
     Progress lives in ``checkpoint``; a batch replayed after a stop rewrites the same
@@ -74,13 +65,8 @@ def ingest_stream(spark: SparkSession, source: str, target: str, checkpoint: str
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         table.write(batch_id, merge_latest(table.read(before=batch_id), batch))
 
-    reader = spark.readStream.schema(POLICYHOLDERS)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
     return (
-        reader.parquet(source)
+        stream_files(spark, source, POLICYHOLDERS, max_files)
         .writeStream.foreachBatch(merge_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -91,8 +77,7 @@ def ingest_stream(spark: SparkSession, source: str, target: str, checkpoint: str
 def holders_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the register into the current-holders table, then return the table."""
     src = table_path(data_dir, "policyholders")
-    folder, name = os.path.split(src)
-    base = output_path(spark, f"current_holders_stream/{_source_tag(src)}")
-    query, table = ingest_stream(spark, folder, f"{base}/table", f"{base}/_checkpoint", file_glob=name)
+    base = stream_state(spark, output_path(spark, f"current_holders_stream/{source_tag(src)}"), src)
+    query, table = ingest_stream(spark, src, f"{base}/table", f"{base}/_checkpoint")
     query.awaitTermination()
     return table.read()

@@ -9,6 +9,29 @@ so a stop at any point never loses or double-counts rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from lapsewise.files import is_folder, list_files, read_json, write_json
+
+
+def stream_files(spark: SparkSession, source: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """Stream the Parquet files of a folder, of a pattern of folders, or a single file."""
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if "*" in source or is_folder(spark, source):
+        return reader.parquet(source)
+    folder, _, name = source.rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder)
+
+
+def stream_state(spark: SparkSession, base: str, source: str) -> str:
+    """Folder for a stream's table and progress: the last one, or a new one if a file that it consumed has changed."""
+    files, state = list_files(spark, source), read_json(spark, f"{base}/consumed.json") or {"run": 0, "files": {}}
+    changed = any(files.get(path) != version for path, version in state["files"].items())
+    run = state["run"] + changed
+    write_json(spark, f"{base}/consumed.json", {"run": run, "files": files})
+    return f"{base}/run-{run}"
 
 
 class VersionedTable:

@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from lapsewise.operators import metrics as M
 from lapsewise.operators import models as ML
 from lapsewise.plans import evaluation, training, workbooks
 
@@ -81,8 +82,6 @@ def learnable(spark):
     lambda df: ML.train_network(df, ["a", "b"], "churn", hidden=(8,), epochs=30),
 ])
 def test_models_learn_and_score_in_range(spark, learnable, fit):
-    from lapsewise.operators import metrics as M
-
     trained = fit(learnable)
     scored = ML.score(trained, learnable, keep=["churn"])
     probs = [r["probability"] for r in scored.collect()]
@@ -111,3 +110,36 @@ def test_training_history_resumes(spark, monkeypatch):
     assert [r["epoch"] for r in resumed] == [1, 2, 3, 4, 5]
     assert [tuple(r) for r in resumed[:3]] == [tuple(r) for r in first]
     assert all(0.0 <= r["train_accuracy"] <= 1.0 and r["train_loss"] >= 0 for r in resumed)
+    # the history is that of the network that the other jobs use
+    train = training.split_rows(spark, d).where("side = 'train'")
+    scored = ML.score(training.fitted(spark, d, "network", train), train, keep=["churn"])
+    loss = scored.agg(F.avg(M.cross_entropy("churn", "probability"))).first()[0]
+    assert loss == pytest.approx(resumed[-1]["train_loss"], rel=1e-9)
+
+
+def test_saved_models_depend_on_their_settings(spark, monkeypatch):
+    import os
+
+    from conftest import data_root
+
+    d = os.path.join(data_root(), "sf0.001")
+    train = training.split_rows(spark, d).where("side = 'train'")
+    for trees in (2, 3, 2):
+        monkeypatch.setattr(training, "FOREST_TREES", trees)
+        assert training.fitted(spark, d, "forest", train).model.getNumTrees == trees
+
+
+def test_earlier_results_stay_readable(spark):
+    import os
+
+    from conftest import data_root
+
+    from lapsewise.plans import features
+
+    root = data_root()
+    first = [f(spark, os.path.join(root, "sf0.001")) for f in (features.build_feature_table, training.split_rows)]
+    counts = [df.count() for df in first]
+    for folder in ("sf0.001", "odd"):
+        for f in (features.build_feature_table, training.split_rows):
+            f(spark, os.path.join(root, folder))
+    assert [df.count() for df in first] == counts

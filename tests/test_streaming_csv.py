@@ -77,6 +77,31 @@ def test_city_stream_matches_batch(spark, odd, tmp_dir):
     assert got.agg(F.sum("n_rows")).first()[0] == holders.count()
 
 
+def test_folder_table_equals_batch_and_resumes_in_another_session(spark, odd, tmp_dir):
+    from lapsewise.streaming.cities import city_counts_stream
+    from lapsewise.streaming.holders import holders_incremental_load, holders_latest_version
+
+    spark.conf.set("lapsewise.output.dir", os.path.join(tmp_dir, "out"))
+    try:
+        path = os.path.join(tmp_dir, "policyholders.parquet")
+        holders = read_table(spark, odd, "policyholders")
+        holders.where("row_no % 2 = 0").repartition(3).write.parquet(path)
+        first = holders_incremental_load(spark, tmp_dir)
+        assert compare_frames(first.toPandas(), holders_latest_version(spark, tmp_dir).toPandas()) is None
+        holders.where("row_no % 2 = 1").repartition(2).write.mode("append").parquet(path)
+        again = spark.newSession()
+        again.conf.set("lapsewise.output.dir", os.path.join(tmp_dir, "out"))
+        second = holders_incremental_load(again, tmp_dir)
+        assert second.agg(F.sum("n_versions")).first()[0] == holders.count()
+        assert first.agg(F.sum("n_versions")).first()[0] == holders.where("row_no % 2 = 0").count()
+        assert city_counts_stream(again, tmp_dir).agg(F.sum("n_rows")).first()[0] == holders.count()
+        assert {os.path.basename(p) for p in os.listdir(os.path.join(tmp_dir, "out", "current_holders_stream"))}
+        holders.where("row_no % 3 = 0").write.mode("overwrite").parquet(path)  # files that were read are gone: start afresh
+        assert holders_incremental_load(again, tmp_dir).agg(F.sum("n_versions")).first()[0] == holders.where("row_no % 3 = 0").count()
+    finally:
+        spark.conf.unset("lapsewise.output.dir")
+
+
 def test_csv_round_trip_keeps_text(spark, tmp_dir):
     # made-up register rows with awkward text for the test
     rows = [
