@@ -50,5 +50,5 @@ def normalize_name_py(name: str, strict: bool = True) -> str:
     ws = "".join(
         chr(lo) if lo == hi else f"{chr(lo)}-{chr(hi)}" for lo, hi in _WS_CODEPOINTS
     )
-    out = re.sub(f"[{re.escape(ws)}]+", "_", str(name).strip().lower())
+    out = re.sub(f"[{ws}]+", "_", str(name).strip().lower())
     return re.sub(r"[^a-z0-9_]", "", out) if strict else out

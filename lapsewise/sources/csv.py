@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from lapsewise.functions.text import normalize_name_py
+
 # Field texts read as missing, exactly as written (case matters).
 MISSING_TOKENS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
@@ -29,30 +31,42 @@ class CsvParseError(ValueError):
     """A CSV file exists but its content does not fit the declared schema."""
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read a CSV file or folder with a header, every field as text, no inference scan.
 
-    A missing path raises ``FileNotFoundError``; malformed lines fail the job.
+    With ``multiline`` quoted fields may hold line breaks; such files can't be split, so each is read by one task. All
+    files of a folder must have the same header. A missing path raises ``FileNotFoundError``; malformed lines fail the job.
     """
-    reader = spark.read.options(**_TEXT_OPTIONS).option("mode", "FAILFAST")
-    if columns is not None:
-        reader = reader.schema(StructType([StructField(c, StringType(), True) for c in columns]))
+    reader = spark.read.options(**_TEXT_OPTIONS).options(mode="FAILFAST", multiLine=multiline)
     try:
-        return reader.csv(path)
+        names = reader.csv(path).columns
+        schema = StructType([StructField(c, StringType(), True) for c in names])
+        return reader.schema(schema).option("enforceSchema", "false").csv(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             raise FileNotFoundError(f"CSV source not found: {path}") from exc
         raise CsvParseError(f"CSV source unreadable: {path}: {exc}") from exc
 
 
-def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def by_strict_names(df: DataFrame, source: str) -> DataFrame:
+    """Rename every column to its strict name; two columns with the same one are an error."""
+    names = [normalize_name_py(c) for c in df.columns]
+    if twice := sorted({n for n in names if names.count(n) > 1}):
+        raise ValueError(f"columns of {source} collide after normalisation: {', '.join(twice)}")
+    return df.toDF(*names)
+
+
+def csv_scan(spark: SparkSession, path: str, schema: StructType, multiline: bool = False) -> DataFrame:
     """Read a CSV with a declared schema; the usual missing-value tokens become null.
 
-    Fields are read as text (byte for byte, white space kept), tokens in
+    Columns are found by the strict form of their header, in any order; one that is missing, or two with the same
+    name, are an error, and further ones are left out. Fields are read as text (byte for byte, white space kept), tokens in
     ``MISSING_TOKENS`` become null, and the rest is cast to the declared types. A
     value that does not fit its type fails the job with a parse error.
     """
-    raw = read_csv_text(spark, path, schema.fieldNames())
+    raw = by_strict_names(read_csv_text(spark, path, multiline), path)
+    if missing := [n for n in schema.fieldNames() if n not in raw.columns]:
+        raise ValueError(f"{path} has no column for {', '.join(missing)}")
     exprs = []
     for f in schema.fields:
         text = F.when(~F.col(f.name).isin(*MISSING_TOKENS), F.col(f.name))

@@ -129,3 +129,22 @@ def test_csv_errors(spark, tmp_dir):
     with pytest.raises(Exception, match="parse error"):
         csv_scan(spark, bad, POLICYHOLDERS).collect()
     assert read_csv_text(spark, bad).count() == 1
+
+
+def test_csv_columns_are_found_by_name(spark, tmp_dir):
+    from pyspark.sql.types import StructType
+
+    schema = StructType().add("row_no", "long").add("income_lpa", "double").add("city", "string")
+
+    def scan(text, **options):
+        path = os.path.join(tmp_dir, f"{abs(hash(text))}.csv")
+        with open(path, "w") as fh:
+            fh.write(text)
+        return [tuple(r) for r in csv_scan(spark, path, schema, **options).collect()]
+
+    assert scan("City, Income LPA ,extra,Row_No\nPune,5.5,x,1\n") == [(1, 5.5, "Pune")]
+    assert scan('row_no,income_lpa,city\n1,2,"two\nlines"\n', multiline=True) == [(1, 2.0, "two\nlines")]
+    with pytest.raises(ValueError, match="city"):
+        scan("row_no,income_lpa\n1,2\n")
+    with pytest.raises(ValueError, match="collide"):
+        scan("row_no,income lpa,income_lpa,city\n1,2,3,x\n")
