@@ -10,6 +10,7 @@ Flow (each arrow is a distributed step; statistics reach the driver as scalars):
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,8 @@ from lapsewise.functions.numeric import bucket_labels
 from lapsewise.operators.align import attach_group_count, cyclic_align, prefix_columns
 from lapsewise.operators.ordering import exact_percentiles, with_position
 from lapsewise.session import publish, source_tag, stage
+from lapsewise.sources.csv import csv_scan
+from lapsewise.sources.plan_workbook import read_plan_workbooks
 from lapsewise.sources.tables import MEDICAL_PROFILES, PLAN_SHEET, POLICYHOLDERS, read_table
 
 # Weights of the min-max scaled risk inputs in the risk score, in the order
@@ -72,7 +75,7 @@ class Aligned:
 
 def aligned(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | Mapping[str, DataFrame],
     holder_cols: list[str] | None = None,
     medical_cols: list[str] | None = None,
     plan_cols: list[str] | None = None,
@@ -81,13 +84,14 @@ def aligned(
 ) -> Aligned:
     """Holders with their positions, and the medical and plan rows at ``p mod n``.
 
-    Side columns are prefixed ``med_`` and ``ds11_``. Only the named columns are
-    read, so the scans prune everything else. An empty side table is an error.
+    ``data_dir`` is a folder of tables, or the tables themselves by name. Side columns are
+    prefixed ``med_`` and ``ds11_``. Only the named columns are read, so the scans prune
+    everything else. An empty side table is an error.
     """
     from concurrent.futures import ThreadPoolExecutor
 
     def load(name: str, cols: list[str] | None) -> DataFrame:
-        df = read_table(spark, data_dir, name)
+        df = read_table(spark, data_dir, name) if isinstance(data_dir, str) else data_dir[name]
         return df.select(*cols) if cols is not None else df
 
     # the three position jobs are independent: submit them together
@@ -271,7 +275,19 @@ def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_city_tier(with_churn_label(with_risk_score(base.table), base.n_rows))
 
 
-def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def features_of(holders: DataFrame, medical: DataFrame, plans: DataFrame) -> DataFrame:
+    """The feature table of a caller's own tables, which have the columns of the register, the profiles and the plan sheet."""
+    tables = {"policyholders": holders, "medical_profiles": medical, "plan_sheet": plans}
+    return feature_table(holders.sparkSession, tables)
+
+
+def features_from_files(spark: SparkSession, holders_csv: str, medical_csv: str, plan_workbooks: str) -> DataFrame:
+    """The feature table from two CSV files and a folder of plan workbooks, whose headers may be spelt freely."""
+    return features_of(csv_scan(spark, holders_csv, POLICYHOLDERS), csv_scan(spark, medical_csv, MEDICAL_PROFILES),
+                       read_plan_workbooks(spark, plan_workbooks, as_text=True))
+
+
+def feature_table(spark: SparkSession, data_dir: str | Mapping[str, DataFrame]) -> DataFrame:
     """Six behavioural features and the synthetic churn label per holder, key row_no."""
     return labelled_features(spark, data_dir).select("row_no", *FEATURE_COLUMNS, LABEL)
 

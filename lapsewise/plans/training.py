@@ -7,18 +7,20 @@ import inspect
 import json
 
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsewise.files import file_system, list_files, read_json, write_json
 from lapsewise.operators import metrics as M
 from lapsewise.operators import models as ML
+from lapsewise.operators.ordering import default_buckets, with_position
 from lapsewise.operators.sampling import class_weights as _class_weights, stratified_split
 from lapsewise.operators.validation import TARGET
 from lapsewise.plans.features import FEATURE_COLUMNS
 from lapsewise.plans.modelling import processed_dataset
 from lapsewise.session import output_path, publish, source_tag, stage
-from lapsewise.sources.tables import table_path
+from lapsewise.sources.tables import read_table, table_path
+from lapsewise.streaming.holders import latest_versions
 
 TEST_SIZE = 0.2
 SEED = 42
@@ -280,8 +282,6 @@ def churn_scores_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     Regions come from the register (null region is its own group); every holder
     counts once, scored as in ``churn_scores_all_holders``.
     """
-    from lapsewise.sources.tables import read_table
-
     scores = churn_scores_all_holders(spark, data_dir)
     regions = read_table(spark, data_dir, "policyholders").select("row_no", "region")
     return scores.join(regions, "row_no").groupBy("region").agg(
@@ -290,3 +290,28 @@ def churn_scores_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.col("predicted").cast("double")).alias("predicted_share"),
         F.avg(F.col("churn").cast("double")).alias("churn_rate"),
     )
+
+
+def retention_campaign_targets(spark: SparkSession, data_dir: str, percent: int = 10) -> DataFrame:
+    """Outreach list: in each sales region the current holders with the highest churn probability, best first.
+
+    So many percent of a region's holders are listed, rounded up. Each region is ranked by exact positions over range
+    buckets, so a region with a third of all holders is not sorted in one task.
+    """
+    current = latest_versions(read_table(spark, data_dir, "policyholders")).select("holder_ref", "row_no", "region")
+    scored = churn_scores_all_holders(spark, data_dir).select("row_no", "probability")
+    rows = scored.join(current, "row_no").withColumn("place", F.struct((-F.col("probability")).alias("p"), "row_no"))
+    ranked, _ = with_position(rows, "place", out="position")
+    ranked = stage(ranked.drop("place"), "ranked-holders")
+    # Within a region, buckets of positions are counted first and numbered apart.
+    n_buckets = default_buckets(ranked)
+    bucket = F.floor(F.col("position") * n_buckets / max(1, ranked.count()))
+    ranked = ranked.withColumn("bucket", bucket)
+    by_bucket = ranked.groupBy("region", "bucket").agg(F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("region").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = by_bucket.withColumns({"before": F.coalesce(before, F.lit(0)), "region_holders": F.sum("n").over(Window.partitionBy("region"))})
+    offsets = offsets.select(F.col("region").alias("_region"), F.col("bucket").alias("_bucket"), "before", "region_holders")
+    own = F.row_number().over(Window.partitionBy("region", "bucket").orderBy("position"))
+    placed = ranked.withColumn("own", own).join(offsets, F.col("region").eqNullSafe(F.col("_region")) & (F.col("bucket") == F.col("_bucket")))
+    listed = placed.withColumn("target_rank", F.col("before") + F.col("own")).where((F.col("target_rank") - 1) * 100 < F.col("region_holders") * percent)
+    return publish(listed.select("region", "target_rank", "holder_ref", "row_no", "probability", "region_holders"), f"retention_targets/{source_tag(data_dir)}")

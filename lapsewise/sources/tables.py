@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
+    DateType,
     DoubleType,
     LongType,
     StringType,
@@ -62,6 +63,17 @@ SOURCE_MANIFEST = _schema(
     ("table_name", StringType()), ("role", StringType()),
 )
 
+POLICIES = _schema(
+    ("policy_id", LongType()), ("holder_ref", StringType()), ("policy_start", DateType()), ("policy_end", DateType()),
+    ("policy_type", StringType()), ("sum_insured", DoubleType()), ("renewal_status", StringType()),
+    ("agent", StringType()), ("channel", StringType()),
+)
+
+CLAIMS = _schema(
+    ("claim_id", LongType()), ("policy_id", LongType()), ("claim_date", DateType()), ("claim_type", StringType()),
+    ("claim_amount", DoubleType()), ("claim_status", StringType()), ("settlement_amount", DoubleType()),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "policyholders": POLICYHOLDERS,
     "medical_profiles": MEDICAL_PROFILES,
@@ -69,6 +81,8 @@ SCHEMAS: dict[str, StructType] = {
     "sheet_cells": SHEET_CELLS,
     "sheet_strings": SHEET_STRINGS,
     "source_manifest": SOURCE_MANIFEST,
+    "policies": POLICIES,
+    "claims": CLAIMS,
 }
 
 # The raw tables of the workload, in the order reports list them.
