@@ -81,6 +81,11 @@ def _parse_workbook(name: str, content: bytes) -> Iterator[dict]:
 
 def _parse_partition(batches: Iterator[pd.DataFrame], base: str) -> Iterator[pd.DataFrame]:
     cols = [c.split(" ")[0] for c in _PARSED.split(", ")]
+
+    def frame(records: list[dict]) -> pd.DataFrame:
+        # objects, so that a column without any value stays text
+        return pd.DataFrame([[r.get(c) for c in cols] for r in records], columns=cols, dtype=object)
+
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
             name = path[len(base):].lstrip("/") if base and path.startswith(base) else path
@@ -88,10 +93,10 @@ def _parse_partition(batches: Iterator[pd.DataFrame], base: str) -> Iterator[pd.
             for rec in _parse_workbook(name, content):
                 out.append(rec)
                 if len(out) >= _BATCH:
-                    yield pd.DataFrame.from_records(out, columns=cols)
+                    yield frame(out)
                     out = []
             if out:
-                yield pd.DataFrame.from_records(out, columns=cols)
+                yield frame(out)
 
 
 def read_xlsx_cells(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> tuple[DataFrame, DataFrame]:
