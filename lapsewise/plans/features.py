@@ -60,6 +60,7 @@ FEATURE_COLUMNS = (
     "city_tier",
 )
 LABEL = "churnlabel"
+FEATURE_TABLE_COLUMNS = ("row_no", *FEATURE_COLUMNS, LABEL)
 
 MEDICAL_PREFIX = "med_"
 PLAN_PREFIX = "ds11_"
@@ -289,7 +290,7 @@ def features_from_files(spark: SparkSession, holders_csv: str, medical_csv: str,
 
 def feature_table(spark: SparkSession, data_dir: str | Mapping[str, DataFrame]) -> DataFrame:
     """Six behavioural features and the synthetic churn label per holder, key row_no."""
-    return labelled_features(spark, data_dir).select("row_no", *FEATURE_COLUMNS, LABEL)
+    return labelled_features(spark, data_dir).select(*FEATURE_TABLE_COLUMNS)
 
 
 # ---------------------------------------------------------------------------------------

@@ -27,7 +27,7 @@ from lapsewise.operators.validation import (
     target_report,
     validate_target,
 )
-from lapsewise.plans.features import FEATURE_COLUMNS, LABEL, feature_table
+from lapsewise.plans.features import FEATURE_COLUMNS, FEATURE_TABLE_COLUMNS, LABEL, feature_table
 from lapsewise.session import output_path, stage
 
 CATEGORICAL_COLUMNS = ("city_tier",)
@@ -69,7 +69,7 @@ def encode_categories(df: DataFrame, cols, out_type: str = "double") -> tuple[Da
     mappings = []
     out = df
     for c in cols:
-        codes = label_codes(out, c)
+        codes = stage(label_codes(out, c), "category-codes")
         mappings.append(codes.select(F.lit(c).alias("column_name"), "value", "code", "n_rows"))
         from lapsewise.operators.cleaning import apply_codes
 
@@ -118,7 +118,6 @@ def prepare(features: DataFrame, key: str = "row_no") -> tuple[DataFrame, Fitted
         key, *[F.col(c).cast("double").alias(c) for c in feature_cols], TARGET
     )
     check_leakage(feature_cols)
-    encoded = stage(encoded, "prepare-encoded")
     scaled, scaling = standard_scale(encoded, feature_cols)
     valid = validate_target(scaled)
     return valid.select(key, *feature_cols, TARGET), Fitted(fills, mapping, scaling)
@@ -151,9 +150,8 @@ def prepare_for_modeling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forbidden risk-input names found among the feature names (empty when clean)."""
-    cols = feature_table(spark, data_dir).columns
-    target = find_target(cols)
-    return leakage_report(spark, [c for c in cols if c not in ("row_no", target)])
+    target = find_target(FEATURE_TABLE_COLUMNS)
+    return leakage_report(spark, [c for c in FEATURE_TABLE_COLUMNS if c not in ("row_no", target)])
 
 
 def target_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +169,8 @@ def completeness_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Role of each column once the target is resolved: key, feature or target, in table order."""
-    cols = _resolve_target(feature_table(spark, data_dir)).columns
+    target = find_target(FEATURE_TABLE_COLUMNS)
+    cols = [TARGET if c == target else c for c in FEATURE_TABLE_COLUMNS]
     rows = [(c, "key" if c == "row_no" else ("target" if c == TARGET else "feature"), i) for i, c in enumerate(cols)]
     return spark.createDataFrame(rows, "column_name string, role string, position int")
 
@@ -236,7 +235,7 @@ def processed_features_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the processed table for ``data_dir`` and read it back as trainers do."""
     path = output_path(spark, PROCESSED_NAME)
     build_processed_dataset(spark, data_dir, path)
-    return read_processed(spark, path)
+    return stage(read_processed(spark, path), "processed-reload")  # the folder may be overwritten later
 
 
 def churn_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from lapsewise.operators.ordering import default_buckets, with_position
 from lapsewise.operators.sampling import class_weights as _class_weights, stratified_split
 from lapsewise.operators.validation import TARGET
 from lapsewise.plans.features import FEATURE_COLUMNS
-from lapsewise.plans.modelling import processed_dataset
+from lapsewise.plans.modelling import prepare_for_modeling, processed_dataset
 from lapsewise.session import output_path, publish, source_tag, stage
 from lapsewise.sources.tables import read_table, table_path
 from lapsewise.streaming.holders import latest_versions
@@ -34,7 +34,7 @@ MODEL_NAMES = ("logistic", "forest", "boosted", "network")
 
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Processed rows tagged 'train' or 'test' by an exact seeded stratified split (written once)."""
-    processed = processed_dataset(spark, data_dir)
+    processed = prepare_for_modeling(spark, data_dir)
     return stage(stratified_split(processed, TARGET, "row_no", TEST_SIZE, SEED), "split")
 
 
