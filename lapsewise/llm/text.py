@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 SPACES = b" \t\n\x0b\x0c\r"
-GROUP = 2_000_000  # bytes of text that are hashed together; a longer text is hashed alone
+GROUP = 500_000  # bytes of text that are hashed together; a longer text is hashed alone
 
 _random = np.random.default_rng(7)
 # Each byte's value in the polynomial; A-Z count as a-z.

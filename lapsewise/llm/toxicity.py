@@ -76,7 +76,7 @@ class TextNetwork:
 
     def slots(self, features: np.ndarray) -> np.ndarray:
         slots = features % np.uint32(SLOTS)
-        return np.where(self.keys[slots] == features, slots, SLOTS)
+        return np.where(self.keys[slots] == features, slots, np.uint32(SLOTS))
 
     def respond(self, slots: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
         """Largest response of each filter, where it is, and the padded words."""
@@ -92,8 +92,8 @@ class TextNetwork:
         return np.maximum(np.concatenate(most), 0), places, words
 
     def learn(self, texts: list[np.ndarray], labels: np.ndarray) -> None:
+        """Fit by stochastic gradient descent; each text comes as its words' slots."""
         random = np.random.default_rng(12)
-        texts = [self.slots(t) for t in texts]
         for epoch in range(EPOCHS):
             rate = RATE * (1 - epoch / EPOCHS)
             for i in random.permutation(len(texts)):
@@ -167,6 +167,8 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE
     texts = [np.frombuffer(x.as_buffer(), np.uint32).reshape(-1, 1 + len(BEGINNINGS)) for x in rows["features"]]
     answers = rows["toxic"].to_numpy().astype(np.float64)
     network = TextNetwork.start(texts, answers)
+    texts = [network.slots(t) for t in texts]
+    del rows  # the driver holds the sample once
     network.learn(texts, answers)
 
     sent = documents.sparkSession.sparkContext.broadcast(network)
