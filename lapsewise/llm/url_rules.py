@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BAD = "label=block"
+SALTS = 64
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -82,15 +83,16 @@ def judge_urls(urls: DataFrame, url: str, rules: Sequence[tuple[str, str]], mine
     A written rule decides where one fits. Elsewhere a URL is blocked when it holds all tokens of
     a mined rule (``confidence``: the highest such rule's) and allowed otherwise, as are null,
     empty and unparsable URLs. Rows are neither dropped nor merged; columns of ``urls`` with one
-    of the new names are replaced. Rules are tried once per distinct token set, not per URL.
+    of the new names are replaced. Rules are tried once per distinct token set and salt, not per URL.
     """
     judged = (urls.withColumn("_url", F.col(url)).drop("host", "path", "rule", "confidence", "verdict")
               .withColumns({"host": url_parts(F.col("_url"))[0], "path": url_parts(F.col("_url"))[1]})
               .withColumns(dict(zip(("rule", "_written"), written_rule(F.col("host"), F.col("path"), rules))))
               .withColumn("_tokens", F.when(F.col("_written").isNull(), F.array_sort(url_tokens(F.col("_url"))))))
-    sets = judged.where(F.size("_tokens") > 0).select("_tokens").distinct()
-    hits = (sets.select("_tokens", F.explode("_tokens").alias("key")).join(F.broadcast(mined), "key")
+    judged = judged.withColumn("_salt", F.pmod(F.xxhash64("_url"), F.lit(SALTS)))  # many URLs may share one set
+    sets = judged.where(F.size("_tokens") > 0).select("_tokens", "_salt").distinct()
+    hits = (sets.select("_tokens", "_salt", F.explode("_tokens").alias("key")).join(F.broadcast(mined), "key")
             .where(F.size(F.array_except("tokens", "_tokens")) == 0)
-            .groupBy("_tokens").agg(F.max("confidence").alias("confidence")))
+            .groupBy("_tokens", "_salt").agg(F.max("confidence").alias("confidence")))
     verdict = F.coalesce("_written", F.when(F.col("confidence").isNotNull(), "block").otherwise("allow"))
-    return judged.join(hits, "_tokens", "left").withColumn("verdict", verdict).drop("_url", "_written", "_tokens")
+    return judged.join(hits, ["_tokens", "_salt"], "left").withColumn("verdict", verdict).drop("_url", "_written", "_tokens", "_salt")
