@@ -19,7 +19,7 @@ from lapsewise.llm.components import connected_components
 from lapsewise.session import stage
 
 SAMPLE = 20_000  # vectors that the codebooks are fitted to; all are filed
-CELL_ROWS = 1000  # vectors to a cell, on average, that the size of the codebooks aims at
+COPY_COST = 2000  # comparisons that take as long as sending a vector to a cell
 BLOCK_ROWS = 2000  # vectors of a cell that one task compares with as many others
 
 
@@ -72,6 +72,23 @@ def visited_cells(units: np.ndarray, books: tuple[np.ndarray, np.ndarray], radiu
     return np.concatenate(rows), np.concatenate(cells), one * len(books[1]) + two
 
 
+def fit_index(sample: np.ndarray, rows: float, radius: float) -> tuple[np.ndarray, np.ndarray]:
+    """Codebooks of the size at which a search costs least, judged by the cells that sampled vectors visit.
+
+    More cells mean fewer vectors to compare with in each, but also more cells within the radius. ``rows`` are to be filed.
+    """
+    half, best, size = sample.shape[1] // 2, None, 4
+    while True:
+        books = fit_codebook(sample[:, :half], size), fit_codebook(sample[:, half:], size)
+        visits = len(visited_cells(sample[:1000], books, radius)[0]) / len(sample[:1000])
+        cost = visits * (COPY_COST + rows / (len(books[0]) * len(books[1])))
+        if best and cost >= best[0]:
+            return best[1]
+        best, size = (cost, books), 2 * size
+        if size > len(sample) // 40:
+            return books
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Rows of doubles; a shorter vector is filled up with zeros."""
     matrix = np.zeros((len(vectors), width))
@@ -124,15 +141,13 @@ def similar_vectors(embeddings: DataFrame, least: float = 0.98) -> DataFrame:
         F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("label").alias("label"),
         F.first(vector).alias("vector")), "distinct-vectors")
 
-    n, width = entries.agg(F.count("*"), F.max(F.size("vector"))).first()
+    n, width, labels = entries.agg(F.count("*"), F.max(F.size("vector")), F.approx_count_distinct("label")).first()
     if not n:
         return rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     sample = as_matrix(entries.where(F.pmod("key_1", F.lit(1_000_000)) < int(1_000_000 * min(1, SAMPLE / n))).select("vector").toArrow()["vector"], width)
     sample = sample / np.sqrt((sample**2).sum(1))[:, None] if len(sample) else np.eye(1, width)
-    size = min(max(4, int((n / CELL_ROWS) ** 0.5)), max(1, len(sample) // 40))
-    books = fit_codebook(sample[:, :width // 2], size), fit_codebook(sample[:, width // 2:], size)
-    sent = entries.sparkSession.sparkContext.broadcast(books)
     radius = (2 - 2 * least) ** 0.5
+    sent = entries.sparkSession.sparkContext.broadcast(fit_index(sample, n / labels, radius))
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

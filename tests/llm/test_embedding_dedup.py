@@ -32,10 +32,10 @@ def answers(df):
     return {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in df.collect()}
 
 
-@pytest.mark.parametrize("block,cell", [(2000, 1000), (7, 5)])
-def test_small_rows(spark, monkeypatch, block, cell):
+@pytest.mark.parametrize("block,cost", [(2000, 2000), (7, 0)])
+def test_small_rows(spark, monkeypatch, block, cost):
     monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", block)
-    monkeypatch.setattr(embedding_dedup, "CELL_ROWS", cell)
+    monkeypatch.setattr(embedding_dedup, "COPY_COST", cost)
     random = np.random.default_rng(8)
     vectors = list(random.normal(size=(200, 9)))
     vectors += [vectors[0] + random.normal(size=9) * 0.12 for _ in range(80)] + [vectors[1]] * 40 + [vectors[1] * 3]
