@@ -6,8 +6,6 @@ score order with the bucketed prefix sums of ``ordering`` (no single-task window
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -152,7 +150,3 @@ def log_loss(scored: DataFrame, label: str, prob: str, group: str | None = None)
     term = cross_entropy(label, prob)
     aggs = [F.count(F.lit(1)).cast("long").alias("n_rows"), F.avg(term).alias("log_loss")]
     return scored.groupBy(group).agg(*aggs) if group else scored.agg(*aggs)
-
-
-def nan_safe(v: float | None) -> float | None:
-    return None if v is None or (isinstance(v, float) and math.isnan(v)) else v

@@ -101,11 +101,6 @@ def numeric_summary(values: DataFrame, col: str, q: float = 0.9) -> dict[str, fl
     return {"n": n, "mean": float(row["mean"]), "std": float(row["std"]), "quantile": float(qv)}
 
 
-def preview(df: DataFrame, order_col: str, n: int = 5) -> DataFrame:
-    """First ``n`` rows by position (a top-n sort: each task keeps n rows)."""
-    return df.orderBy(order_col).limit(n)
-
-
 def infer_numeric(df: DataFrame, cols=None, threshold: float = 0.8) -> tuple[DataFrame, dict[str, float]]:
     """Turn a text column numeric when strictly more than ``threshold`` of all rows parse.
 

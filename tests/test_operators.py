@@ -233,3 +233,13 @@ def test_attach_summary(spark):
     df = col_values(spark, ["a", "b"])
     got = attach_summary(df, {"mean": 4.0, "std": 1.5, "p90": 7.6}).collect()
     assert [tuple(r)[1:] for r in got] == [(4.0, 1.5, 7.6)] * 2
+
+
+def test_zip_columns_and_clip_lower(spark):
+    from lapsewise.functions import clip_lower
+    from lapsewise.operators.align import zip_columns
+
+    left = spark.createDataFrame([(0, 1.0), (1, -5.0), (2, None)], "row_id long, a double")
+    right = spark.createDataFrame([(2, "z"), (0, "x"), (1, "y")], "row_id long, b string")
+    got = zip_columns(left, right).select(clip_lower(F.col("a"), 0.0), "b").orderBy("b").collect()
+    assert [tuple(r) for r in got] == [(1.0, "x"), (0.0, "y"), (None, "z")]
