@@ -175,7 +175,9 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
             waiting.append(batch.filter(pa.array(~done)))
         if sum(b.num_rows for b in waiting):
             rows = pa.Table.from_batches(waiting)
-            around = np.frombuffer(b"".join(rows["around"].to_pylist()), np.uint8).reshape(rows.num_rows, -1)
+            column, width = rows["around"].combine_chunks(), OFFSETS + LENGTH - 1
+            start = np.frombuffer(column.buffers()[1], np.int32)[column.offset]
+            around = np.frombuffer(column.buffers()[2], np.uint8)[start:start + len(column) * width].reshape(-1, width)
             rows = {c: rows[c].to_numpy() for c in COLUMNS[:-1]}
             least, most, _ = earlier_copies(around, rows)
             yield settled(rows, least, most).select(["doc_id", "text_key", "low", "high"])
@@ -196,23 +198,22 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     Whole copies of a text are settled first: only the first one is searched.
     """
     names = ["n_bytes", "n_removed", "n_spans", "kept"]
-    documents = documents.drop(*names).withColumn("_data", F.coalesce("text", F.lit(""))).withColumns({
-        "_key": F.xxhash64("_data"), "_key_2": F.xxhash64(F.lit(1), "_data")})
-    long = documents.where(F.col("doc_id").isNotNull() & (F.octet_length("_data") >= LENGTH)).select(
-        F.col("doc_id").cast("bigint").alias("doc_id"), F.col("_key").alias("text_key"), "_key_2", F.col("_data").alias("text"))
+    documents = documents.drop(*names).withColumn("_key", F.xxhash64("text"))
+    long = documents.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH)).select(
+        F.col("doc_id").cast("bigint").alias("doc_id"), F.col("_key").alias("text_key"), F.xxhash64(F.lit(1), "text").alias("_key_2"), "text")
     first = stage(long.groupBy("text_key", "_key_2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last"), "copied-texts")
     copies = stage(long.drop("text").join(first, ["text_key", "_key_2"]).where("doc_id > first").select("doc_id", "text_key").distinct(), "text-copies")
     spans = repeated_spans(long.join(copies, ["doc_id", "text_key"], "left_anti"))
     whole = copies.select("doc_id", "text_key", F.array(F.struct(F.lit(0).cast("bigint").alias("low"), F.lit(1 << 40).alias("high"))).alias("spans"))
     spans = spans.union(whole).select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_text"), "spans")
-    joined = documents.drop("_key_2").join(spans.hint("shuffle_hash"), (F.col("doc_id") == F.col("_doc")) & (F.col("_key") == F.col("_text")), "left").drop("_doc", "_text", "_key")
-    schema = joined.drop("_data", "spans").withColumns({n: F.lit(0).cast("bigint") for n in names[:3]} | {"kept": F.lit(b"")}).schema
+    joined = documents.join(spans.hint("shuffle_hash"), (F.col("doc_id") == F.col("_doc")) & (F.col("_key") == F.col("_text")), "left").drop("_doc", "_text", "_key")
+    schema = joined.drop("spans").withColumns({n: F.lit(0).cast("bigint") for n in names[:3]} | {"kept": F.lit(b"")}).schema
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, kept = [], []
-            for data, spans in zip(batch.column("_data").cast(pa.binary()), batch.column("spans")):
-                data, gone, n_spans = data.as_py(), 0, 0
+            for data, spans in zip(batch.column("text").cast(pa.binary()), batch.column("spans")):
+                data, gone, n_spans = data.as_py() or b"", 0, 0
                 if spans.is_valid:
                     parts, end = [], -1
                     for low, high in sorted((s["low"], min(s["high"], len(data))) for s in spans.as_py()):
