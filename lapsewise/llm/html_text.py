@@ -1,9 +1,10 @@
 """Main text of web pages by the distribution of text over their lines.
 
 Markup is stripped into lines, one per block element. Text lengths are summed over a sliding window of
-lines: where the sums surge the main text begins, where they dive it ends, and all text between is kept.
-What markup itself names as menu, notice, comment and the like has no length to begin with, nor has
-text outside ``article`` or ``main`` on pages that have them.
+lines: a stretch of text in which the sums surge reaches on either side to where they dive to nothing, and
+all text between the long stretches is kept. The edges of ``article`` and ``main`` count as dives, and ``main``
+adds to the weight of its text, but the lengths decide: an ``article`` may be a mere teaser.
+What markup itself names as menu, notice, comment and the like is left out.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 WINDOW = 5  # lines
 SURGE = 80  # characters in a window
+MAIN_WEIGHT = 800  # characters that standing in ``main`` adds to a stretch
 SHARE = 0.25  # a further stretch of text belongs to the main text if it has this share of the longest one
 
 TOKEN = re.compile(
@@ -30,7 +32,6 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark meter output q s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
 SKIPPED = frozenset("nav header footer aside form button dialog menu head".split())
-MAIN = frozenset(("article", "main"))
 # Words in class, id or role that mark an element as something other than the article.
 NOT_ARTICLE = frozenset(
     "ad ads adbox adslot advert adverts advertisement advertising banner sponsor sponsored promo promotion "
@@ -47,23 +48,23 @@ def names_other(attributes: str) -> bool:
     return any(word.lower() in NOT_ARTICLE for found in NAMES.findall(attributes) for word in WORDS.findall("".join(found)))
 
 
-def page_lines(page: str) -> list[tuple[str, int, bool]]:
-    """Text of each block in page order, its length without links, and whether it is in an ``article`` or ``main``."""
-    lines: list[tuple[str, int, bool]] = []
+def page_lines(page: str) -> list[tuple[str, int, str]]:
+    """Text of each block in page order, its length without links, and whether it is in ``main``, in ``article`` or in neither."""
+    lines: list[tuple[str, int, str]] = []
     open_tags: list[str] = []
     parts: list[str] = []
-    linked, skip_from, inside, last = 0, None, 0, 0
+    linked, skip_from, last = 0, None, 0
 
     def end_line() -> None:
         nonlocal linked
         if parts and (text := " ".join(html.unescape("".join(parts)).split())):
-            lines.append((text, max(0, len(text) - 2 * linked), inside > 0))
+            place = "main" if "main" in open_tags else "article" if "article" in open_tags else ""
+            lines.append((text, max(0, len(text) - 2 * linked), place))
         parts.clear()
         linked = 0
 
     def close(depth: int) -> None:
-        nonlocal skip_from, inside
-        inside -= sum(tag in MAIN for tag in open_tags[depth:])
+        nonlocal skip_from
         del open_tags[depth:]
         if skip_from is not None and depth <= skip_from:
             skip_from = None
@@ -91,7 +92,6 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
             if skip_from is None and (name in SKIPPED or name not in ("html", "body", "main") and token["attributes"] and names_other(token["attributes"])):
                 skip_from = len(open_tags)
             open_tags.append(name)
-            inside += name in MAIN
     if skip_from is None:
         parts.append(page[last:])
     end_line()
@@ -100,24 +100,26 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
 
 def main_text(page: str) -> str:
     """Text between the surge and the dive, in page order, with single spaces; empty if the page has none."""
-    lines = page_lines(page)
+    lines: list[tuple[str, int, str]] = []
+    for line in page_lines(page):
+        if lines and bool(lines[-1][2]) != bool(line[2]):
+            lines += [("", 0, "")] * WINDOW
+        lines.append(line)
     if not lines:
         return ""
-    marked = np.array([x[2] for x in lines])
     lengths = np.array([x[1] for x in lines])
-    if marked.any():
-        lengths = np.where(marked, np.maximum(lengths, SURGE), 0)
+    in_main = np.array([x[2] == "main" for x in lines]) & (lengths > 0)
     sums = np.convolve(lengths, np.ones(WINDOW, int))[WINDOW // 2:][:len(lengths)]
-    high = sums >= min(SURGE, max(1, sums.max() // 2))
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], high, [0]])))
-    stretches = edges.reshape(-1, 2)
-    if not len(stretches):
+    surge = (sums >= min(SURGE, max(1, sums.max() // 2))) | in_main
+    stretches = np.flatnonzero(np.diff(np.concatenate([[0], sums > 0, [0]]))).reshape(-1, 2)
+    stretches = [(a, b) for a, b in stretches if surge[a:b].any()]
+    if not stretches:
         return ""
-    weights = np.array([lengths[a:b].sum() for a, b in stretches])
-    main = stretches[weights >= SHARE * weights.max()] if not marked.any() else stretches
-    begin, end = main[0, 0], main[-1, 1]
+    weights = np.array([lengths[a:b].sum() + MAIN_WEIGHT * in_main[a:b].any() for a, b in stretches])
+    main = np.flatnonzero(weights >= SHARE * weights.max())
+    begin, end = stretches[main[0]][0], stretches[main[-1]][1]
     own = np.flatnonzero(lengths[begin:end])  # links at either end are not part of it
-    return " ".join(text for text, _, within in lines[begin + own[0]:begin + own[-1] + 1] if within or not marked.any())
+    return " ".join(x[0] for x in lines[begin + own[0]:begin + own[-1] + 1] if x[0])
 
 
 def extract_main_text(pages: DataFrame, column: str = "html") -> DataFrame:

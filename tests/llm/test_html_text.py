@@ -33,6 +33,15 @@ def test_comments_inside_the_article():
     assert main_text(page) == "T A. B."
 
 
+def test_body_outside_article_elements():
+    teaser = "<article><h3>Another story</h3><p>Read it here.</p></article>"
+    body = f"<div><h1>Title</h1><p>{WORDS * 9}</p><p>Short.</p><p>{WORDS * 9}</p></div>"
+    want = f"Title {WORDS * 9}Short. {WORDS * 9}".strip()
+    for page in (teaser * 3 + body, body + teaser * 3, teaser + body + teaser):
+        assert main_text(page) == want
+    assert main_text(f"<main>{teaser}</main>{body}").endswith(want)
+
+
 def test_odd_pages():
     cases = {"": "", "<p></p>": "", "<p>plain": "plain", "just text &amp; more": "just text & more", "<!-- open": "", "a < b": "a < b", "<nav>x</nav>": ""}
     for page, text in cases.items():
