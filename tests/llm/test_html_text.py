@@ -42,6 +42,18 @@ def test_body_outside_article_elements():
     assert main_text(f"<main>{teaser}</main>{body}").endswith(want)
 
 
+def test_article_in_an_element_named_as_something_else():
+    text = f"<h1>Title</h1><p>{WORDS}</p><p>Short.</p>"
+    comments = f"<div id='comments'>{WORDS * 9}</div>"
+    for begin, end in (("<article class='post category-reviews'>", "</article>"), ("<div class='content has-sidebar'>", "</div>"),
+                       ("<form id='form1'>", "</form>"), ("<div class='sidebar-left'><form><div role='search'>", "</div></form></div>"),
+                       ("<span class='comments-open'>", "</span>")):
+        for page in (begin + text + end, f"<div class='ad'>{WORDS}</div>{begin}{text}<div class='ad'>{WORDS}</div>{end}<p>Imprint</p>"):
+            assert main_text(page).removesuffix(" Imprint") == f"Title {WORDS}Short.", page
+    assert main_text(f"<article>{text}</article>{comments}") == f"Title {WORDS}Short."
+    assert main_text(f"<p>{WORDS}wo<span class='ad'>x</span>rd <i class='share'>y</i>.</p>") == f"{WORDS}word ."
+
+
 def test_odd_pages():
     cases = {"": "", "<p></p>": "", "<p>plain": "plain", "just text &amp; more": "just text & more", "<!-- open": "", "a < b": "a < b", "<nav>x</nav>": ""}
     for page, text in cases.items():
