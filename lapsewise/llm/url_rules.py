@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BAD = "label=block"
 SALTS = 64
+MIN_URLS = 30  # bad URLs that a rule must be seen in, however many are labelled; fewer may be bad by chance
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -57,17 +58,20 @@ def url_tokens(url: Column) -> Column:
     )))
 
 
-def mine_block_rules(labelled: DataFrame, url: str, bad: str, min_support: float = 0.01,
+def mine_block_rules(labelled: DataFrame, url: str, bad: str, min_support: float | None = None,
                      min_confidence: float = 0.5) -> DataFrame:
     """Token combinations whose URLs are mostly bad, as an inverted index ``key, tokens, confidence``.
 
     ``bad`` is a boolean column; rows where it is null teach nothing. A rule's ``key`` is
-    its rarest token, so a URL meets few rules. With at most 2^8 combinations a URL there are
-    never more than ``256 / min_support`` rules, whatever the size of ``labelled``.
+    its rarest token, so a URL meets few rules. ``min_support`` is the share of the labelled URLs that must be bad
+    and hold the combination; by default that of ``MIN_URLS``, at most a hundredth,
+    so that a single bad site is found in a table of any size.
     """
     baskets = (labelled.where(F.col(bad).isNotNull())
                .select(F.concat(url_tokens(F.col(url)), F.when(F.col(bad), F.array(F.lit(BAD)))
                                 .otherwise(F.array().cast("array<string>"))).alias("items")))
+    if min_support is None:
+        min_support = min(0.01, MIN_URLS / max(1, baskets.count()))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     single = (model.freqItemsets.where(F.size("items") == 1)
               .select(F.col("items")[0].alias("key"), F.col("freq").alias("n")))
@@ -91,7 +95,7 @@ def judge_urls(urls: DataFrame, url: str, rules: Sequence[tuple[str, str]], mine
               .withColumn("_tokens", F.when(F.col("_written").isNull(), F.array_sort(url_tokens(F.col("_url"))))))
     judged = judged.withColumn("_salt", F.pmod(F.xxhash64("_url"), F.lit(SALTS)))  # many URLs may share one set
     sets = judged.where(F.size("_tokens") > 0).select("_tokens", "_salt").distinct()
-    hits = (sets.select("_tokens", "_salt", F.explode("_tokens").alias("key")).join(F.broadcast(mined), "key")
+    hits = (sets.select("_tokens", "_salt", F.explode("_tokens").alias("key")).join(mined, "key")
             .where(F.size(F.array_except("tokens", "_tokens")) == 0)
             .groupBy("_tokens", "_salt").agg(F.max("confidence").alias("confidence")))
     verdict = F.coalesce("_written", F.when(F.col("confidence").isNotNull(), "block").otherwise("allow"))

@@ -34,6 +34,13 @@ def test_mined_rules_match_brute_force(spark):
     assert all(got[u] == ("block" if bad else "allow") for u, bad in rows if u)
 
 
+def test_one_bad_site_in_a_large_table(spark):
+    # Made-up URLs: all 60 of one site are bad, far less than a hundredth of the table.
+    rows = spark.range(20_000).selectExpr("concat('http://', if(id < 60, 'bad', concat('s', id % 900)), '.net/', id) url", "id < 60 bad")
+    judged = judge_urls(rows, "url", (), mine_block_rules(rows, "url", "bad"))
+    assert judged.where(F.col("bad") != (F.col("verdict") == "block")).count() == 0
+
+
 def test_empty_tables(spark):
     urls = spark.createDataFrame([], "url string, bad boolean")
     mined = mine_block_rules(urls, "url", "bad")
