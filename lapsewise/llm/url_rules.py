@@ -1,20 +1,24 @@
 """URL filter: written host/path rules first, then association rules mined from labelled URLs.
 
-Everything here is a DataFrame expression or Spark's own FP-growth; no Python runs on executors.
+Rules are combinations of a URL's tokens. Their number is bounded by the URLs that must support one and by its length,
+which Spark's FP-growth can't limit; so combinations are counted here, once for all URLs with the same frequent tokens.
+Everything is a DataFrame expression; no Python runs on executors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.session import stage
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-BAD = "label=block"
+LENGTH = 4  # tokens in a rule
 SALTS = 64
-MIN_URLS = 30  # bad URLs that a rule must be seen in, however many are labelled; fewer may be bad by chance
+MIN_URLS = 10  # bad URLs that a rule must be seen in, however many are labelled
+CHANCE = 5  # standard deviations by which they must exceed what chance gives among so many combinations
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -36,22 +40,27 @@ def written_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
 
 
 def url_tokens(url: Column) -> Column:
-    """At most eight tokens of a URL, one of each kind, so that it has at most 2^8 token combinations."""
+    """The distinct tokens of a URL: each host label, folder and word of the page's name, and what else it consists of."""
     host, path = url_parts(url)
     url = F.coalesce(url, F.lit(""))
     labels, folders = F.split(host, r"\."), F.split(path, "/")
+    page = F.translate(F.element_at(folders, -1), UPPER, LOWER)
     query = F.regexp_extract(url, r"\?([^#]*)", 1)
     names = F.array_sort(F.transform(F.split(query, "&"), lambda part: F.substring_index(part, "=", 1)))
 
     def token(kind: str, value: Column, there: Column) -> Column:
-        return F.when(there, F.concat(F.lit(kind + "="), value))
+        return F.array(F.when(there, F.concat(F.lit(kind + "="), value)))
+
+    def tokens(kind: str, values: Column) -> Column:
+        return F.transform(F.filter(values, lambda value: value != ""), lambda value: F.concat(F.lit(kind + "="), value))
 
-    return F.array_distinct(F.array_compact(F.array(
+    return F.array_distinct(F.array_compact(F.concat(
         token("scheme", F.substring_index(url, "://", 1), host != ""),
         token("top", F.element_at(labels, -1), host != ""),
         token("site", F.substring_index(host, ".", -2), F.size(labels) > 1),
-        token("sub", F.get(labels, F.lit(0)), F.size(labels) > 2),
-        token("folder", F.get(folders, F.lit(1)), F.size(folders) > 2),
+        tokens("label", F.slice(labels, 1, F.size(labels) - 1)),
+        tokens("folder", F.slice(folders, 1, F.size(folders) - 1)),
+        tokens("word", F.split(page, r"[^\p{L}\p{M}\p{N}%]+")),
         token("ending", F.regexp_extract(path, r"\.([A-Za-z0-9]{1,8})$", 1), path.rlike(r"\.[A-Za-z0-9]{1,8}$")),
         token("query", F.array_join(names, "&"), query != ""),
         token("fragment", F.lit("yes"), url.contains("#")),
@@ -60,24 +69,36 @@ def url_tokens(url: Column) -> Column:
 
 def mine_block_rules(labelled: DataFrame, url: str, bad: str, min_support: float | None = None,
                      min_confidence: float = 0.5) -> DataFrame:
-    """Token combinations whose URLs are mostly bad, as an inverted index ``key, tokens, confidence``.
+    """Combinations of up to ``LENGTH`` tokens whose URLs are mostly bad, as an inverted index ``key, tokens, confidence``.
 
     ``bad`` is a boolean column; rows where it is null teach nothing. A rule's ``key`` is
     its rarest token, so a URL meets few rules. ``min_support`` is the share of the labelled URLs that must be bad
-    and hold the combination; by default that of ``MIN_URLS``, at most a hundredth,
-    so that a single bad site is found in a table of any size.
+    and hold the combination; by default that of ``MIN_URLS``,
+    so that a single bad site is found in a table of any size. Rules that chance may explain are left out.
     """
     baskets = (labelled.where(F.col(bad).isNotNull())
-               .select(F.concat(url_tokens(F.col(url)), F.when(F.col(bad), F.array(F.lit(BAD)))
-                                .otherwise(F.array().cast("array<string>"))).alias("items")))
-    if min_support is None:
-        min_support = min(0.01, MIN_URLS / max(1, baskets.count()))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    single = (model.freqItemsets.where(F.size("items") == 1)
-              .select(F.col("items")[0].alias("key"), F.col("freq").alias("n")))
-    rules = (model.associationRules.where(F.col("consequent")[0] == BAD)
-             .select(F.array_sort("antecedent").alias("tokens"), "confidence"))
-    return (rules.select("*", F.explode("tokens").alias("key")).join(single, "key")
+               .select(F.array_sort(url_tokens(F.col(url))).alias("tokens"), F.col(bad).cast("bigint").alias("bad"))
+               .groupBy("tokens").agg(F.count("*").alias("n"), F.sum("bad").alias("bad")))
+    baskets = stage(baskets, "labelled-tokens")
+    totals = F.sum("n").alias("n"), F.sum("bad").alias("bad")
+    n, n_bad = baskets.agg(*totals).first()
+    least = MIN_URLS if min_support is None else max(1.0, min_support * (n or 0)) - 1e-9
+    usual = min(min_confidence, (n_bad or 0) / (n or 1))
+    single = (baskets.select(F.explode("tokens").alias("key"), "n", "bad")
+              .groupBy("key").agg(*totals).where(F.col("bad") >= least))
+    sets = (baskets.select("*", F.explode("tokens").alias("key")).join(single.select("key"), "key")
+            .groupBy("tokens", "n", "bad").agg(F.array_sort(F.collect_list("key")).alias("rest"))
+            .groupBy("rest").agg(*totals))
+    sets = stage(sets.withColumn("tokens", F.array().cast("array<string>")), "token-sets")
+    found = None
+    for _ in range(LENGTH):  # each combination is extended by the tokens that follow its last one
+        sets = (sets.select("tokens", "rest", "n", "bad", F.posexplode("rest").alias("place", "token"))
+                .select(F.concat("tokens", F.array("token")).alias("tokens"), F.expr("slice(rest, place + 2, size(rest))").alias("rest"), "n", "bad"))
+        counted = sets.groupBy("tokens").agg(*totals).where(F.col("bad") >= least)
+        found = counted if found is None else found.unionAll(counted)
+    found = found.where(F.col("bad") - usual * F.col("n") >= CHANCE * F.sqrt(usual * (1 - usual) * F.col("n")))
+    rules = found.select("tokens", (F.col("bad") / F.col("n")).alias("confidence")).where(F.col("confidence") >= min_confidence)
+    return (rules.select("*", F.explode("tokens").alias("key")).join(single.select("key", "n"), "key")
             .groupBy("tokens", "confidence").agg(F.min_by("key", F.struct("n", "key")).alias("key")))
 
 

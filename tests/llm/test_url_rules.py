@@ -41,6 +41,15 @@ def test_one_bad_site_in_a_large_table(spark):
     assert judged.where(F.col("bad") != (F.col("verdict") == "block")).count() == 0
 
 
+def test_rules_from_any_part_of_a_url(spark):
+    # Made-up URLs: one inner host label, one second folder and one word of page names are bad.
+    rows = [(f"http://m.{'pills' if i % 5 == 0 else f'a{i % 3}'}.shop.net/en/{'x' if i % 7 == 0 else 'y'}/{i}-{'win' if i % 11 == 0 else 'new'}-z.html",
+             i % 5 == 0 or i % 7 == 0 or i % 11 == 0) for i in range(2000)]
+    urls = spark.createDataFrame(rows, "url string, bad boolean")
+    mined = mine_block_rules(urls, "url", "bad", min_confidence=0.9)
+    assert judge_urls(urls, "url", (), mined).where(F.col("bad") != (F.col("verdict") == "block")).count() == 0
+
+
 def test_empty_tables(spark):
     urls = spark.createDataFrame([], "url string, bad boolean")
     mined = mine_block_rules(urls, "url", "bad")
