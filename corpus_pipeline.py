@@ -33,8 +33,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
-    return decontamination.find_leaks(docs, table(spark, folder, "benchmark")).where(F.size("leaks") == 0).select(docs.columns)
+    """Drop documents that hold an item of the benchmark, other than one so short that chance may explain it."""
+    items = table(spark, folder, "benchmark")
+    found = decontamination.find_whole_items(decontamination.find_leaks(docs, items), items)
+    return found.where("size(leaks) = 0 AND NOT exists(whole, x -> x.kind != 'chance')").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -71,10 +71,14 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document that holds a benchmark item, with the item and the share of it that was found."""
+    """Every document that holds a benchmark item, with the item, the share of it that was found and the kind of match."""
     documents = table(spark, folder, "documents").select("doc_id", "text")
-    leaks = decontamination.find_leaks(documents, table(spark, folder, "benchmark"))
-    return leaks.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.item_id", "leak.share")
+    items = table(spark, folder, "benchmark")
+    leaks = decontamination.find_whole_items(decontamination.find_leaks(documents, items), items)
+    whole = F.expr("filter(whole, w -> NOT exists(leaks, x -> x.item_id = w.item_id))")
+    matches = F.concat(F.transform("leaks", lambda x: F.struct(x.item_id.alias("item_id"), x.share.alias("share"), F.lit("shingles").alias("kind"))),
+                       F.transform(whole, lambda x: F.struct(x.item_id.alias("item_id"), F.lit(1.0).alias("share"), x.kind.alias("kind"))))
+    return leaks.select("doc_id", F.explode(matches).alias("leak")).select("doc_id", "leak.item_id", "leak.share", "leak.kind")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from lapsewise.llm import decontamination
-from lapsewise.llm.decontamination import find_leaks
+from lapsewise.llm.decontamination import find_leaks, find_whole_items
 
 
 def shingles(text):
@@ -51,3 +51,12 @@ def test_empty_tables(spark, odd):
     docs, items = (spark.read.parquet(os.path.join(odd, f"{n}.parquet")) for n in ("documents", "benchmark"))
     assert find_leaks(docs.limit(0), items).count() == 0
     assert find_leaks(docs, items.limit(0)).where("size(leaks) = 0").count() == docs.count()
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    items = [(1, "Who wrote Hamlet?"), (2, "Paris"), (3, "水的沸点在标准大气压下是多少度？"), (4, "one two three four five"), (5, " "), (6, None), (7, "?!")]
+    docs = [(1, 'He asked: "who wrote\nHamlet" in Paris, Paris.'), (2, "Who wrote Hamlets? Parisian"), (3, "问题：水的沸点在标准\n大气压下是多少度？答案"),
+            (4, "水的沸点在标准大气压下是多少"), (5, None), (6, ""), (7, "Who wrote"), (8, "Hamlet one two three four five"), (9, "What?!")]
+    frames = spark.createDataFrame(docs, "doc_id long, text string").coalesce(1), spark.createDataFrame(items, "item_id long, text string")
+    got = {r["doc_id"]: [tuple(x) for x in r["whole"]] for r in find_whole_items(*frames).collect()}
+    assert got == {n: [] for n, _ in docs} | {1: [(1, "words"), (2, "chance")], 3: [(3, "characters")], 9: [(7, "chance")]}
