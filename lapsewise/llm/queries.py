@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.llm import bpe, decontamination, embedding_dedup, html_text, line_dedup, minhash, repeated_passages, sharding, toxicity, url_rules
+from lapsewise.llm import bpe, decontamination, embedding_dedup, fill_middle, html_text, line_dedup, minhash, repeated_passages, sharding, toxicity, url_rules
 
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
              ("allow", "com/fr/"), ("block", "com/de/"))
@@ -96,3 +96,8 @@ def repeated_passage_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how many of its bytes repeat an earlier passage of 100 bytes, in how many runs, and a digest of the rest."""
     cleaned = repeated_passages.remove_repeated_passages(table(spark, folder, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fill_middle_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its fill-in-middle form, and digests of the rearranged text and of the text restored from that."""
+    return fill_middle.output_and_restored_digests(fill_middle.output_pieces(table(spark, folder, "documents")))
