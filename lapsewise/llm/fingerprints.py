@@ -5,7 +5,7 @@ paragraph is put in or taken out by one addition or subtraction, and texts with
 also tell how much two texts have in common: read as +1 and -1, the vectors of unrelated paragraphs are
 nearly at right angles. Sentences count as well as paragraphs, so a change within a paragraph leaves a likeness.
 
-A vector holds the number of hashed parts, then ``SEEDS * STEP`` numbers of three counters each, added modulo
+A vector holds the number of hashed parts, then ``SEEDS * STEP`` numbers of four counters each, added modulo
 2^60. Everything is a DataFrame expression; no Python runs on executors.
 """
 
@@ -17,9 +17,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SEEDS = 2  # 64-bit hashes of each part
-STEP = 20  # bits in a counter
-COUNTERS = sum(1 << STEP * lane for lane in range(3))
-MODULUS = (1 << 3 * STEP) - 1  # as a mask
+STEP, LANES = 15, 4  # bits in a counter, and counters in a number
+COUNTERS = sum(1 << STEP * lane for lane in range(LANES))
+MODULUS = (1 << LANES * STEP) - 1  # as a mask
 PARAGRAPH, SENTENCE = r"\n", r"\n|(?<=[.!?]) "
 
 
@@ -60,12 +60,12 @@ def fingerprint(vector: Column) -> Column:
 
 
 def balances(vector: Column) -> Column:
-    """How often each bit was 1 rather than 0. Counters that ran over are put right: a balance is small beside 2^20."""
+    """How often each bit was 1 rather than 0. Counters that ran over are put right: a balance is small beside 2^15."""
     size = F.lit(1 << STEP)
 
     def read(numbers: Column) -> Column:
         def lanes(x: Column) -> Column:
-            counts = [F.shiftright(x, STEP * lane).bitwiseAND(size - 1) for lane in range(3)]
+            counts = [F.shiftright(x, STEP * lane).bitwiseAND(size - 1) for lane in range(LANES)]
             return F.array(*((F.pmod(2 * c - numbers[0] + size, 2 * size) - size).cast("double") for c in counts))
         return F.flatten(F.transform(F.slice(numbers, 2, SEEDS * STEP), lanes))
 

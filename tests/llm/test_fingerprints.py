@@ -24,7 +24,7 @@ def test_order_does_not_matter_but_every_paragraph_does(spark):
     got = [r[0] for r in spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string").orderBy("id").select(fingerprint(text_vector(F.col("text")))).collect()]
     assert got[0] == got[1] and got[5] == got[6]
     assert len(set(got)) == len(texts) - 2
-    assert all(re.fullmatch("[0-9A-F]{615}", x) for x in got)
+    assert all(re.fullmatch("[0-9A-F]{465}", x) for x in got)
 
 
 def test_insertion_and_deletion(spark):
@@ -50,7 +50,7 @@ def test_likeness_estimates_the_common_share(spark):
 
 def test_counters_that_run_over(spark):
     """A text of more parts than a counter holds keeps its likeness."""
-    df = spark.range(1).select(F.array_join(F.transform(F.sequence(F.lit(1), F.lit(700_000)), lambda i: i.cast("string")), "\n").alias("a"))
+    df = spark.range(1).select(F.array_join(F.transform(F.sequence(F.lit(1), F.lit(100_000)), lambda i: i.cast("string")), "\n").alias("a"))
     df = df.withColumn("b", F.concat("a", F.lit("\nmore")))
     df = df.select(*(balances(text_vector(F.col(c))).alias(c) for c in "ab"))
     assert df.select(likeness(F.col("a"), F.col("b"))).first()[0] > 0.99
