@@ -6,10 +6,12 @@ score order with the bucketed prefix sums of ``ordering`` (no single-task window
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.operators.ordering import _numeric_buckets, running_totals, with_position
+from lapsewise.operators.ordering import _numeric_buckets, grouped_totals, running_totals, with_position
 from lapsewise.session import stage
 
 EPS = 1e-15
@@ -31,8 +33,8 @@ def _ratio(num: F.Column, den: F.Column) -> F.Column:
     return F.when(den == 0, F.lit(0.0)).otherwise(num / den)
 
 
-def threshold_metrics(scored: DataFrame, label: str, predicted: str, group: str | None = None) -> DataFrame:
-    """Accuracy and positive-class precision, recall and F1; 0 on a zero divisor."""
+def threshold_metrics(scored: DataFrame, label: str, predicted: str, group: str | Sequence[str] | None = None) -> DataFrame:
+    """Accuracy and positive-class precision, recall and F1, of all rows or within each group; 0 on a zero divisor."""
     y, p = F.col(label), F.col(predicted)
     aggs = [
         F.count(F.lit(1)).alias("n_rows"),
@@ -41,10 +43,11 @@ def threshold_metrics(scored: DataFrame, label: str, predicted: str, group: str
         F.count_if((y == 1) & (p == 0)).alias("fn"),
         F.count_if((y == 0) & (p == 0)).alias("tn"),
     ]
-    agg = scored.groupBy(group).agg(*aggs) if group else scored.agg(*aggs)
+    groups = [group] if isinstance(group, str) else group or []
+    agg = scored.groupBy(*groups).agg(*aggs)
     tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
     return agg.select(
-        *([group] if group else []),
+        *groups,
         F.col("n_rows").cast("long"),
         _ratio(tp + tn, F.col("n_rows")).alias("accuracy"),
         _ratio(tp, tp + fp).alias("precision"),
@@ -75,6 +78,18 @@ def roc_auc(scored: DataFrame, label: str, score: str) -> tuple[int, int, float
     return n_pos, n_neg, float(wins) / (float(n_pos) * float(n_neg))
 
 
+def roc_auc_by_group(scored: DataFrame, label: str, score: str, groups: Sequence[str]) -> DataFrame:
+    """Exact area under the ROC curve within each group, ties counted half: the group columns and ``roc_auc``, null when a class is absent.
+
+    One pass serves all groups, however many there are. Group columns must not be null.
+    """
+    pairs = stage(scored.groupBy(*groups, F.col(score).cast("double").alias("score")).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")), "score-groups")
+    wins = F.sum(F.col("pos").cast("double") * (F.col("before_neg") + F.col("neg") / 2))
+    possible = F.sum("pos").cast("double") * F.sum("neg")
+    return grouped_totals(pairs, groups, "score", ["neg"]).groupBy(*groups).agg(F.when(possible > 0, wins / possible).alias("roc_auc"))
+
+
 def roc_curve(scored: DataFrame, label: str, score: str) -> DataFrame:
     """ROC corners from (0, 0): one candidate per distinct score, highest first, with
     intermediate collinear points dropped."""

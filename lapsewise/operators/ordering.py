@@ -126,6 +126,23 @@ def running_totals(
     return out.drop(*drop), totals
 
 
+def grouped_totals(df: DataFrame, groups: Sequence[str], order_col: str, value_cols: Sequence[str], prefix: str = "before_") -> DataFrame:
+    """Add, for each value column, the sum over rows of the same group with a smaller ``order_col``.
+
+    All groups are summed in one pass. They share range buckets of ``order_col``; sums restart in each bucket and are
+    raised by what the group has in the buckets before. Within a group, values of ``order_col`` must be distinct (aggregate first), and
+    group columns must not be null. Pass a staged table: its values are sampled for the buckets.
+    """
+    ranged = bucketize(df, order_col)
+    earlier = Window.partitionBy(*groups).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy(*groups, _BUCKET).agg(*(F.sum(v).alias(v) for v in value_cols))
+    offsets = offsets.select(*groups, _BUCKET, *(F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_lw_off_{v}") for v in value_cols))
+    within = Window.partitionBy(*groups, _BUCKET).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranged.withColumns({f"_lw_run_{v}": F.coalesce(F.sum(v).over(within), F.lit(0)) for v in value_cols})
+    return sums.join(offsets, [*groups, _BUCKET]).select(
+        *df.columns, *((F.col(f"_lw_off_{v}") + F.col(f"_lw_run_{v}")).alias(f"{prefix}{v}") for v in value_cols))
+
+
 def with_position(
     df: DataFrame, order_col: str, out: str = "position", n_buckets: int | None = None
 ) -> tuple[DataFrame, int]:

@@ -27,7 +27,7 @@ from lapsewise.operators.validation import (
     target_report,
     validate_target,
 )
-from lapsewise.plans.features import FEATURE_COLUMNS, FEATURE_TABLE_COLUMNS, LABEL, feature_table
+from lapsewise.plans.features import FEATURE_COLUMNS, LABEL, feature_table
 from lapsewise.session import output_path, stage
 
 CATEGORICAL_COLUMNS = ("city_tier",)
@@ -148,10 +148,15 @@ def prepare_for_modeling(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared
 
 
+def leaking_columns(features: DataFrame, key: str = "row_no") -> DataFrame:
+    """Risk inputs of the label among the feature columns of a table; no rows when clean."""
+    target = find_target(features.columns)
+    return leakage_report(features.sparkSession, [c for c in features.columns if c not in (key, target)])
+
+
 def leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forbidden risk-input names found among the feature names (empty when clean)."""
-    target = find_target(FEATURE_TABLE_COLUMNS)
-    return leakage_report(spark, [c for c in FEATURE_TABLE_COLUMNS if c not in ("row_no", target)])
+    """Forbidden risk-input names found among the columns of the feature table (empty when clean)."""
+    return leaking_columns(feature_table(spark, data_dir))
 
 
 def target_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,12 +172,16 @@ def completeness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness_report(prepared, list(FEATURE_COLUMNS))
 
 
+def column_roles(features: DataFrame, key: str = "row_no") -> DataFrame:
+    """Role of each column of a table once its target is found and renamed: key, feature or target, in table order."""
+    roles = {key: "key", TARGET: "target"}
+    rows = [(c, roles.get(c, "feature"), i) for i, c in enumerate(_resolve_target(features).columns)]
+    return features.sparkSession.createDataFrame(rows, "column_name string, role string, position int")
+
+
 def resolve_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Role of each column once the target is resolved: key, feature or target, in table order."""
-    target = find_target(FEATURE_TABLE_COLUMNS)
-    cols = [TARGET if c == target else c for c in FEATURE_TABLE_COLUMNS]
-    rows = [(c, "key" if c == "row_no" else ("target" if c == TARGET else "feature"), i) for i, c in enumerate(cols)]
-    return spark.createDataFrame(rows, "column_name string, role string, position int")
+    """Role of each column of the feature table once its target is resolved."""
+    return column_roles(feature_table(spark, data_dir))
 
 
 # ---------------------------------------------------------------------------------------

@@ -13,6 +13,7 @@ from lapsewise.streaming.holders import latest_versions
 
 LAST_YEAR = 2031
 DAYS_PER_YEAR = 365.25
+DECIDED = ("lapsed", "renewed")
 
 
 def word(column: str) -> Column:
@@ -24,8 +25,8 @@ def no_nan(column: str) -> Column:
     return F.when(~F.isnan(column), F.col(column))
 
 
-def renewal_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Features and observed churn (1: lapsed, 0: renewed) of every policy that has ended.
+def features_at_end(spark: SparkSession, data_dir: str, chosen: Column) -> DataFrame:
+    """The chosen policies that have an end date, with what was known of their holders on that day.
 
     A policy's history is all policies of its holder, or itself where the holder is unknown. Claims count up to the
     policy's end, so nothing from after it leaks in. They are summed per history and day first, so a holder with a large
@@ -35,7 +36,7 @@ def renewal_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     policies = stage(read_table(spark, data_dir, "policies").withColumn("history", own), "policy-histories")
     claims = read_table(spark, data_dir, "claims").where("claim_date IS NOT NULL").groupBy("policy_id", "claim_date").agg(F.count("*").alias("n"))
     days = claims.join(policies.select("policy_id", "history"), "policy_id").groupBy("history", "claim_date").agg(F.sum("n").alias("n"))
-    ended = policies.where(F.col("policy_end").isNotNull() & word("renewal_status").isin("lapsed", "renewed"))
+    ended = policies.where(F.col("policy_end").isNotNull() & chosen)
     # One row per history and day of an end: the claims up to that day.
     ends = ended.select("history", "policy_end").distinct()
     counts = (ends.join(days, (ends["history"] == days["history"]) & (F.col("claim_date") <= F.col("policy_end")))
@@ -49,13 +50,19 @@ def renewal_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     holders = read_table(spark, data_dir, "policyholders")
     cities = with_city_tier(holders.select("row_no", normalize_category("city").alias("city_norm"))).select("row_no", "city_tier")
     tiers = stage(latest_versions(holders).select("holder_ref", "row_no").join(cities, "row_no").drop("row_no"), "holder-tiers")
-    rows = rows.join(tiers, "holder_ref", "left")
+    return rows.join(tiers, "holder_ref", "left").withColumns({
+        "claim_frequency_ratio": F.col("n_claims") / F.col("policy_duration"),
+        "no_claim_years": F.col("policy_duration") / (1 + F.col("n_claims")),
+        "family_floater_flag": F.coalesce(F.lower("policy_type").contains("family"), F.lit(False)).cast("int"),
+        "city_tier": F.coalesce("city_tier", F.lit("tier_3")), "sum_insured": no_nan("sum_insured")})
+
+
+def renewal_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features and observed churn (1: lapsed, 0: renewed) of every policy that has ended."""
+    rows = features_at_end(spark, data_dir, word("renewal_status").isin(*DECIDED))
     return publish(rows.select(
-        "policy_id", "policy_end", "n_claims", (F.col("n_claims") / F.col("policy_duration")).alias("claim_frequency_ratio"),
-        "policy_duration", (F.col("policy_duration") / (1 + F.col("n_claims"))).alias("no_claim_years"),
-        F.coalesce(F.lower("policy_type").contains("family"), F.lit(False)).cast("int").alias("family_floater_flag"),
-        F.coalesce("city_tier", F.lit("tier_3")).alias("city_tier"), no_nan("sum_insured").alias("sum_insured"),
-        (word("renewal_status") == "lapsed").cast("int").alias("churn")), f"renewal_features/{source_tag(data_dir)}")
+        "policy_id", "policy_end", "n_claims", "claim_frequency_ratio", "policy_duration", "no_claim_years", "family_floater_flag", "city_tier",
+        "sum_insured", (word("renewal_status") == "lapsed").cast("int").alias("churn")), f"renewal_features/{source_tag(data_dir)}")
 
 
 def claims_register_check(spark: SparkSession, data_dir: str) -> DataFrame:

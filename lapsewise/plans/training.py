@@ -188,9 +188,8 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = stage(holdout_scores(spark, data_dir), "holdout-scores")
     base = M.threshold_metrics(scores, TARGET, "predicted", group="model")
     losses = M.log_loss(scores, TARGET, "probability", group="model").select("model", "log_loss")
-    aucs = [(name, M.roc_auc(scores.where(F.col("model") == name), TARGET, "probability")[2]) for name in MODEL_NAMES]
-    auc_df = spark.createDataFrame(aucs, "model string, roc_auc double")
-    return base.join(auc_df, "model").join(losses, "model").select(
+    aucs = M.roc_auc_by_group(scores, TARGET, "probability", ["model"])
+    return base.join(aucs, "model").join(losses, "model").select(
         "model", F.col("n_rows").alias("n_test"), "accuracy", "precision", "recall", "f1", "roc_auc", "log_loss"
     )
 
@@ -264,16 +263,10 @@ def model_comparison_by_segment(spark: SparkSession, data_dir: str) -> DataFrame
     scores = stage(holdout_scores(spark, data_dir), "holdout-scores")
     tiers = feature_table(spark, data_dir).select("row_no", "city_tier")
     seg = stage(scores.join(tiers, "row_no"), "holdout-segments")
-    base = M.threshold_metrics(seg.withColumn("_lw_g", F.concat_ws("|", "model", "city_tier")), TARGET, "predicted",
-                               group="_lw_g")
-    groups = [(r["model"], r["city_tier"]) for r in seg.select("model", "city_tier").distinct().collect()]
-    aucs = [(f"{m}|{t}", M.roc_auc(seg.where((F.col("model") == m) & (F.col("city_tier") == t)), TARGET,
-                                   "probability")[2]) for m, t in sorted(groups)]
-    auc_df = spark.createDataFrame(aucs, "_lw_g string, roc_auc double")
-    return base.join(auc_df, "_lw_g").select(
-        F.split("_lw_g", r"\|")[0].alias("model"), F.split("_lw_g", r"\|")[1].alias("city_tier"),
-        F.col("n_rows").alias("n_test"), "accuracy", "precision", "recall", "f1", "roc_auc",
-    )
+    groups = ["model", "city_tier"]
+    base = M.threshold_metrics(seg, TARGET, "predicted", group=groups)
+    return base.join(M.roc_auc_by_group(seg, TARGET, "probability", groups), groups).select(
+        *groups, F.col("n_rows").alias("n_test"), "accuracy", "precision", "recall", "f1", "roc_auc")
 
 
 def churn_scores_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
