@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 PIECE = 4096  # characters that are encoded in one go
-CACHED = 400_000  # distinct white-space separated strings that a worker remembers
+CACHE_BYTES = 64_000_000  # memory for the strings between white space that a worker remembers, with their tokens
+REMEMBERED = 64  # bytes; longer strings, as in scripts without spaces, hardly come again
+ENTRY = 200  # bytes that Python needs for an entry, besides its content
 ROWS_TEXT = 4_000_000  # bytes of text in one outgoing Arrow batch
 WORD_END = "</w>"
 
@@ -45,17 +47,25 @@ class TreeEncoder:
         self.n_bytes = np.array([len(special[i].encode()) if i in special else len(name.removesuffix(WORD_END))
                                  for i, name in enumerate(self.names)])
         self.cache: dict[bytes, bytes] = {}
+        self.cached = 0  # bytes
 
     def encode_piece(self, text: str) -> np.ndarray:
         strings = text.encode().split()
         new = [s for s in set(strings) if s not in self.cache]
-        if new:
-            if len(self.cache) + len(new) > CACHED:
-                self.cache.clear()
-                new = list(set(strings))
-            found = self.tokenizer.encode_batch_fast([s.decode() for s in new], add_special_tokens=False)
-            self.cache.update((s, np.array(e.ids, dtype=np.int32).tobytes()) for s, e in zip(new, found))
-        return np.frombuffer(b"".join(map(self.cache.__getitem__, strings)), dtype=np.int32)
+        if not new:
+            return np.frombuffer(b"".join(map(self.cache.__getitem__, strings)), dtype=np.int32)
+        found = self.tokenizer.encode_batch_fast([s.decode() for s in new], add_special_tokens=False)
+        self.cache.update((s, np.array(e.ids, dtype=np.int32).tobytes()) for s, e in zip(new, found))
+        ids = b"".join(map(self.cache.__getitem__, strings))
+        for s in new:
+            if len(s) > REMEMBERED:
+                del self.cache[s]
+            else:
+                self.cached += ENTRY + len(s) + len(self.cache[s])
+        if self.cached > CACHE_BYTES:
+            self.cache.clear()
+            self.cached = 0
+        return np.frombuffer(ids, dtype=np.int32)
 
     def encode(self, text: str) -> np.ndarray:
         if len(text) <= PIECE:

@@ -4,7 +4,9 @@ Markup is stripped into lines, one per block element. Text lengths are summed ov
 lines: a stretch of text in which the sums surge reaches on either side to where they dive to nothing, and
 all text between the long stretches is kept. The edges of ``article`` and ``main`` count as dives, and ``main``
 adds to the weight of its text, but the lengths decide: an ``article`` may be a mere teaser.
-What markup names as menu, notice, comment and the like is left out, unless it holds most of the page's text.
+An ``article`` that the text starts or ends in is kept up to its own edge, links included.
+What markup names as menu, notice, comment and the like is left out, unless it holds most of the page's text. Of an article's own header
+the ``h1`` stays.
 """
 
 from __future__ import annotations
@@ -42,6 +44,8 @@ NOT_ARTICLE = frozenset(
     "header masthead topbar footer contentinfo copyright colophon notice notices cookie cookies consent gdpr alert popup modal overlay dialog "
     "reviews feedback "
     "share sharing social related recommended recommendations newsletter subscribe signup login search form".split())
+# Words for what stands above an article, its title included.
+HEADER = frozenset(("header", "masthead"))
 # The same for what readers wrote, which is often longer than the article.
 DISCUSSION = frozenset("comment comments commentlist respond reply replies disqus discussion".split())
 # Class names that tell what an element is about or has beside it, not what it is.
@@ -56,6 +60,7 @@ class Line(NamedTuple):
     place: str  # "main", "article" or neither
     part: int  # the innermost element around it that is named as something else; 0 for none
     run: int  # the same for lines without white space or a block's edge between them
+    article: int  # the innermost ``article`` around it; 0 for none
 
 
 class Part(NamedTuple):
@@ -63,6 +68,7 @@ class Part(NamedTuple):
 
     around: int  # the part that it lies in
     discussion: bool
+    header: bool  # of an article
 
 
 def name_words(attributes: str) -> set[str]:
@@ -73,12 +79,20 @@ def name_words(attributes: str) -> set[str]:
 def page_lines(page: str) -> tuple[list[Line], list[Part], int]:
     """Text of each block in page order, the parts that they lie in, and the part that holds the first ``h1``."""
     lines: list[Line] = []
-    parts = [Part(0, False)]
+    parts = [Part(0, False, False)]
     open_tags: list[str] = []
     open_parts = [(-1, 0)]  # depth and number
+    open_articles = [(-1, 0)]
     texts: list[str] = []
     counts = dict.fromkeys(MAIN, 0)
-    linked, skip_from, last, heading, run = 0, None, 0, -1, 0
+    linked, skip_from, last, heading, run, n_articles = 0, None, 0, -1, 0, 0
+
+    def part() -> int:
+        """The part that text at this place belongs to; a title doesn't belong to the header around it."""
+        number = open_parts[-1][1]
+        while parts[number].header and "h1" in open_tags:
+            number = parts[number].around
+        return number
 
     def end_line(block: bool = True) -> None:
         nonlocal linked, run
@@ -86,7 +100,7 @@ def page_lines(page: str) -> tuple[list[Line], list[Part], int]:
         run += raw[:1].isspace()
         if text := " ".join(raw.split()):
             place = "main" if counts["main"] else "article" if counts["article"] else ""
-            lines.append(Line(text, max(0, len(text) - 2 * linked), place, open_parts[-1][1], run))
+            lines.append(Line(text, max(0, len(text) - 2 * linked), place, part(), run, open_articles[-1][1]))
         run += block or raw[-1:].isspace()
         texts.clear()
         linked = 0
@@ -97,8 +111,9 @@ def page_lines(page: str) -> tuple[list[Line], list[Part], int]:
             if tag in MAIN:
                 counts[tag] -= 1
         del open_tags[depth:]
-        while open_parts[-1][0] >= depth:
-            open_parts.pop()
+        for stack in (open_parts, open_articles):
+            while stack[-1][0] >= depth:
+                stack.pop()
         if skip_from is not None and depth <= skip_from:
             skip_from = None
 
@@ -112,7 +127,8 @@ def page_lines(page: str) -> tuple[list[Line], list[Part], int]:
             continue
         words = name_words(token["attributes"]) if token["attributes"] and not token["close"] and name not in ("html", "body", "main") else set()
         discussion = not words.isdisjoint(DISCUSSION)
-        other = name == "form" or discussion or not words.isdisjoint(NOT_ARTICLE)
+        header = open_articles[-1][1] > 0 and (name == "header" or not words.isdisjoint(HEADER)) and words & NOT_ARTICLE <= HEADER
+        other = name == "form" or discussion or header or not words.isdisjoint(NOT_ARTICLE)
         if name not in INLINE:
             end_line()
             if open_tags and open_tags[-1] == "p" and not token["close"] and name != "br":
@@ -130,14 +146,17 @@ def page_lines(page: str) -> tuple[list[Line], list[Part], int]:
             if name == "body" and "head" in open_tags:
                 close(open_tags.index("head"))
             if skip_from is None:
-                if name in SKIPPED:
+                if name in SKIPPED and not header:
                     skip_from = len(open_tags)
                 elif other:
-                    parts.append(Part(open_parts[-1][1], discussion or parts[open_parts[-1][1]].discussion))
+                    parts.append(Part(open_parts[-1][1], discussion or parts[open_parts[-1][1]].discussion, header))
                     open_parts.append((len(open_tags), len(parts) - 1))
-                if name == "h1" and heading < 0:
-                    heading = open_parts[-1][1]
             open_tags.append(name)
+            if name == "h1" and heading < 0 and skip_from is None:
+                heading = part()
+            if name == "article":
+                n_articles += 1
+                open_articles.append((len(open_tags) - 1, n_articles))
             if name in MAIN:
                 counts[name] += 1
     if skip_from is None:
@@ -169,7 +188,7 @@ def main_text(page: str) -> str:
     lines: list[Line] = []
     for line in article_lines(page):
         if lines and bool(lines[-1].place) != bool(line.place):
-            lines += [Line("", 0, "", 0, -1)] * WINDOW
+            lines += [Line("", 0, "", 0, -1, 0)] * WINDOW
         lines.append(line)
     if not lines:
         return ""
@@ -184,8 +203,14 @@ def main_text(page: str) -> str:
     weights = np.array([lengths[a:b].sum() + MAIN_WEIGHT * in_main[a:b].any() for a, b in stretches])
     main = np.flatnonzero(weights >= SHARE * weights.max())
     begin, end = stretches[main[0]][0], stretches[main[-1]][1]
-    own = np.flatnonzero(lengths[begin:end])  # links at either end are not part of it
-    kept = [x for x in lines[begin + own[0]:begin + own[-1] + 1] if x.text]
+    own = begin + np.flatnonzero(lengths[begin:end])  # links at either end are not part of it
+    begin, end = own[0], own[-1]
+    articles = np.array([x.article for x in lines])
+    if articles[begin]:  # unless they lie in the same article
+        begin = min(begin, np.flatnonzero(articles == articles[begin])[0])
+    if articles[end]:
+        end = max(end, np.flatnonzero(articles == articles[end])[-1])
+    kept = [x for x in lines[begin:end + 1] if x.text]
     return "".join(" " * (x.run != before.run) + x.text for before, x in zip(kept[:1] + kept, kept))
 
 

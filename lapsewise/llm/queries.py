@@ -13,7 +13,13 @@ URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example
 SHARDS = tuple(f"shard-{i:04d}" for i in range(256))
 
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder. Where the session has Spark's default of 64 MB, texts go to Python in batches of 4 MB from now on."""
+    if spark.conf.get(BATCH_BYTES) == "67108864b":
+        spark.conf.set(BATCH_BYTES, "4m")
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

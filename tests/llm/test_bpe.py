@@ -2,6 +2,7 @@ import random
 
 from tokenizers import Tokenizer
 
+from lapsewise.llm import bpe
 from lapsewise.llm.bpe import TreeEncoder, default_tokenizer, encode_texts
 
 # Made-up texts: long strings without any white space, contractions, other scripts, special tokens.
@@ -34,5 +35,14 @@ def test_every_cut_joins_exactly():
         assert joined.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_memory_for_remembered_strings_is_bounded(monkeypatch):
+    monkeypatch.setattr(bpe, "CACHE_BYTES", 20_000)
+    encoder = TreeEncoder(open(default_tokenizer(), encoding="utf-8").read())
+    for i in range(40):
+        text = " ".join(f"w{j} é{j * i}" for j in range(30)) + " " + "漢字かな" * 500
+        assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.cached <= 20_000 and sum(map(len, encoder.cache)) <= encoder.cached
+
+
 def test_empty_table(spark):
     assert encode_texts(spark.createDataFrame([], "text string")).count() == 0

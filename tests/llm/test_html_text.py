@@ -54,6 +54,22 @@ def test_article_in_an_element_named_as_something_else():
     assert main_text(f"<p>{WORDS}wo<span class='ad'>x</span>rd <i class='share'>y</i>.</p>") == f"{WORDS}word ."
 
 
+def test_article_is_kept_to_its_edges():
+    links = "".join(f"<li><a href='/{i}'>Source number {i}</a></li>" for i in range(6))
+    listed = " ".join(f"Source number {i}" for i in range(6))
+    menu = "<ul>" + "".join(f"<li><a href='/m{i}'>Menu entry {i}</a></li>" for i in range(9)) + "</ul>"
+    for inner, text in (
+        (f"<h1>Title</h1><p>{WORDS * 4}</p><ul>{links}</ul><p>The end.</p>", f"Title {WORDS * 4}{listed} The end."),
+        (f"<h1>Title</h1><p>{WORDS * 4}</p><p><a href='/more'>Read the report</a></p>", f"Title {WORDS * 4}Read the report"),
+        (f"<h1><a href='/here'>A linked title</a></h1><p>{WORDS * 4}</p>", f"A linked title {WORDS * 4}"),
+        (f"<div class='entry-header'><h1>Title</h1><p>By someone</p></div><p>{WORDS * 4}</p>", f"Title {WORDS * 4}"),
+        (f"<header><p>News</p><h1><a href='/here'>Title</a></h1></header><p>{WORDS * 4}</p><footer>Filed under x</footer>", f"Title {WORDS * 4}"),
+    ):
+        for before, after in (("", ""), (menu, menu), (f"<header><h1>The site</h1></header>{menu}<div><article>", f"</article></div><div>{menu}</div><footer>{WORDS}</footer>")):
+            page = before + (inner if "<article>" in before else f"<article>{inner}</article>") + after
+            assert main_text(page) == text.strip(), page
+
+
 def test_odd_pages():
     cases = {"": "", "<p></p>": "", "<p>plain": "plain", "just text &amp; more": "just text & more", "<!-- open": "", "a < b": "a < b", "<nav>x</nav>": ""}
     for page, text in cases.items():
