@@ -1,21 +1,22 @@
 """URL filter: written host/path rules first, then association rules mined from labelled URLs.
 
-Rules are combinations of a URL's tokens. Their number is bounded by the URLs that must support one and by its length,
-which Spark's FP-growth can't limit; so combinations are counted here, once for all URLs with the same frequent tokens.
-Everything is a DataFrame expression; no Python runs on executors.
+Rules are combinations of a URL's tokens that Spark's FP-growth finds among the bad URLs. Tokens that always come together, as the
+folders of one deep page do, would multiply the combinations without saying more, so one of them stands for all.
+Everything is a DataFrame expression or Spark's own miner; no Python runs on executors.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.session import stage
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-LENGTH = 4  # tokens in a rule
 SALTS = 64
 MIN_URLS = 10  # bad URLs that a rule must be seen in, however many are labelled
 CHANCE = 5  # standard deviations by which they must exceed what chance gives among so many combinations
@@ -69,12 +70,13 @@ def url_tokens(url: Column) -> Column:
 
 def mine_block_rules(labelled: DataFrame, url: str, bad: str, min_support: float | None = None,
                      min_confidence: float = 0.5) -> DataFrame:
-    """Combinations of up to ``LENGTH`` tokens whose URLs are mostly bad, as an inverted index ``key, tokens, confidence``.
+    """Combinations of tokens whose URLs are mostly bad, as an inverted index ``key, tokens, confidence``.
 
     ``bad`` is a boolean column; rows where it is null teach nothing. A rule's ``key`` is
     its rarest token, so a URL meets few rules. ``min_support`` is the share of the labelled URLs that must be bad
     and hold the combination; by default that of ``MIN_URLS``,
-    so that a single bad site is found in a table of any size. Rules that chance may explain are left out.
+    so that a single bad site is found in a table of any size. Rules that chance may explain are left out. Of tokens that stand
+    in exactly the same labelled URLs, rules name the longest.
     """
     baskets = (labelled.where(F.col(bad).isNotNull())
                .select(F.array_sort(url_tokens(F.col(url))).alias("tokens"), F.col(bad).cast("bigint").alias("bad"))
@@ -82,24 +84,25 @@ def mine_block_rules(labelled: DataFrame, url: str, bad: str, min_support: float
     baskets = stage(baskets, "labelled-tokens")
     totals = F.sum("n").alias("n"), F.sum("bad").alias("bad")
     n, n_bad = baskets.agg(*totals).first()
-    least = MIN_URLS if min_support is None else max(1.0, min_support * (n or 0)) - 1e-9
+    least = MIN_URLS if min_support is None else max(1, math.ceil(min_support * (n or 0) - 1e-9))
     usual = min(min_confidence, (n_bad or 0) / (n or 1))
-    single = (baskets.select(F.explode("tokens").alias("key"), "n", "bad")
-              .groupBy("key").agg(*totals).where(F.col("bad") >= least))
+    where = F.sum(F.xxhash64("tokens").cast("decimal(38,0)")).alias("where")  # equal for tokens of the same URLs
+    single = (baskets.select(F.explode("tokens").alias("token"), "tokens", "n", "bad").groupBy("token").agg(*totals, where)
+              .where(F.col("bad") >= least).groupBy("n", "bad", "where").agg(F.max_by("token", F.struct(F.length("token"), "token")).alias("key")))
+    single = stage(single.select("key", "n"), "frequent-tokens")
     sets = (baskets.select("*", F.explode("tokens").alias("key")).join(single.select("key"), "key")
             .groupBy("tokens", "n", "bad").agg(F.array_sort(F.collect_list("key")).alias("rest"))
             .groupBy("rest").agg(*totals))
-    sets = stage(sets.withColumn("tokens", F.array().cast("array<string>")), "token-sets")
-    found = None
-    for _ in range(LENGTH):  # each combination is extended by the tokens that follow its last one
-        sets = (sets.select("tokens", "rest", "n", "bad", F.posexplode("rest").alias("place", "token"))
-                .select(F.concat("tokens", F.array("token")).alias("tokens"), F.expr("slice(rest, place + 2, size(rest))").alias("rest"), "n", "bad"))
-        counted = sets.groupBy("tokens").agg(*totals).where(F.col("bad") >= least)
-        found = counted if found is None else found.unionAll(counted)
-    found = found.where(F.col("bad") - usual * F.col("n") >= CHANCE * F.sqrt(usual * (1 - usual) * F.col("n")))
-    rules = found.select("tokens", (F.col("bad") / F.col("n")).alias("confidence")).where(F.col("confidence") >= min_confidence)
-    return (rules.select("*", F.explode("tokens").alias("key")).join(single.select("key", "n"), "key")
-            .groupBy("tokens", "confidence").agg(F.min_by("key", F.struct("n", "key")).alias("key")))
+    sets = stage(sets, "token-sets")
+    bad_urls = sets.where("bad > 0").select("rest", F.explode(F.sequence(F.lit(1), F.col("bad")))).select("rest")
+    miner = FPGrowth(itemsCol="rest", minSupport=min(1.0, (least - 0.5) / max(1, n_bad or 0)))
+    found = stage(miner.fit(bad_urls).freqItemsets.select(F.array_sort("items").alias("tokens"), F.col("freq").alias("bad")), "frequent-sets")
+    keyed = (found.select("*", F.explode("tokens").alias("key")).join(single, "key")
+             .groupBy("tokens", "bad").agg(F.min_by("key", F.struct("n", "key")).alias("key")))
+    held = (sets.select("rest", "n", F.explode("rest").alias("key")).join(keyed, "key")
+            .where(F.size(F.array_except("tokens", "rest")) == 0).groupBy("key", "tokens", "bad").agg(F.sum("n").alias("n")))
+    by_chance = F.col("bad") - usual * F.col("n") < CHANCE * F.sqrt(usual * (1 - usual) * F.col("n"))
+    return held.where(~by_chance).select("key", "tokens", (F.col("bad") / F.col("n")).alias("confidence")).where(F.col("confidence") >= min_confidence)
 
 
 def judge_urls(urls: DataFrame, url: str, rules: Sequence[tuple[str, str]], mined: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
+import random
+from itertools import combinations
+
 from pyspark.sql import functions as F
 
-from lapsewise.llm.url_rules import judge_urls, mine_block_rules
+from lapsewise.llm.url_rules import judge_urls, mine_block_rules, url_tokens
 
 RULES = (("allow", "org/"), ("block", "shop.org/es/"), ("block", "shop.org/es/1"), ("allow", "com/fr/"))
 
@@ -50,6 +53,35 @@ def test_rules_from_any_part_of_a_url(spark):
     assert judge_urls(urls, "url", (), mined).where(F.col("bad") != (F.col("verdict") == "block")).count() == 0
 
 
+def test_rules_equal_those_of_trying_all_combinations(spark):
+    random.seed(2)
+    # Made-up URLs; those with five certain parts are bad.
+    rows = [f"http://{random.choice('ab')}.{random.choice('cd')}.net/{random.choice('ef')}/{random.choice('gh')}/{random.choice('ij')}.{random.choice(['html', 'php'])}" for _ in range(700)]
+    rows = [(u, all(x in u for x in ("//a.", ".d.", "/e/", "/g/", "/i."))) for u in rows]
+    df = spark.createDataFrame(rows, "url string, bad boolean").withColumn("tokens", url_tokens(F.col("url")))
+    got = {frozenset(r["tokens"]): r["confidence"] for r in mine_block_rules(df, "url", "bad", min_confidence=0.6).collect()}
+    baskets = [(frozenset(r["tokens"]), r["bad"]) for r in df.collect()]
+    places = {t: frozenset(i for i, (b, _) in enumerate(baskets) if t in b) for t in frozenset().union(*(b for b, _ in baskets))}
+    named = [t for t in places if t == max((x for x in places if places[x] == places[t]), key=lambda x: (len(x), x))]
+    usual, want = sum(bad for _, bad in baskets) / len(baskets), {}
+    for size in range(1, 9):
+        for combination in combinations(named, size):
+            held = [bad for b, bad in baskets if b.issuperset(combination)]
+            if sum(held) >= 10 and sum(held) >= 0.6 * len(held) and sum(held) - usual * len(held) >= 5 * (usual * (1 - usual) * len(held)) ** 0.5:
+                want[frozenset(combination)] = sum(held) / len(held)
+    assert got == want and any(len(x) == 5 for x in got) and min(len(x) for x in got if got[x] == 1) == 5
+
+
+def test_tokens_that_always_come_together(spark):
+    # Made-up URLs: a trap of 200 folders.
+    deep = "/".join(f"f{i}" for i in range(200))
+    rows = [(f"http://trap.net/{deep}/{i}", True) for i in range(20)] + [(f"http://s{i % 50}.net/{i}", False) for i in range(2000)]
+    df = spark.createDataFrame(rows, "url string, bad boolean")
+    mined = mine_block_rules(df, "url", "bad")
+    assert 0 < mined.count() < 10
+    assert judge_urls(df, "url", (), mined).where(F.col("bad") != (F.col("verdict") == "block")).count() == 0
+
+
 def test_empty_tables(spark):
     urls = spark.createDataFrame([], "url string, bad boolean")
     mined = mine_block_rules(urls, "url", "bad")
