@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.llm.text import BASE, INVERSE, grouped, mix, powers
+from lapsewise.llm.text import BASE, GROUP, INVERSE, grouped, mix, powers
 from lapsewise.session import stage
 
 LENGTH = 100  # bytes
@@ -26,6 +26,7 @@ COMMON = 4096  # a sample with more than 1/4096 of all occurrences is common; th
 CORE = 8  # offsets that occurrences of common samples are compared at together
 MAX_BITS = 1 << 28
 TASK_ROWS = 250_000
+SLICE = 20_000  # samples whose surroundings are held at once; in a run of one character every byte is a sample
 
 _random = np.random.default_rng(17)
 VALUES = _random.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -34,10 +35,20 @@ COLUMNS = ["key", "doc_id", "text_key", "place", "low", "high", "before", "after
 SCHEMA = "key long, doc_id long, text_key long, place long, low long, high long, before long, after long, around binary"
 
 
-def samples(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the samples of texts that lie in ``data`` between ``offsets``."""
-    if len(data) < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+def samples(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places and hashes of the samples of texts that lie in ``data`` between ``offsets``, for some strings at a time."""
+    last = -1
+    for start in range(0, len(data) - LENGTH + 1, GROUP):
+        places, hashes = marked(data[start:start + GROUP + LENGTH - 1], offsets[1:-1] - start)
+        places += start
+        new = places > last  # the last sample of a part may be the first of the next
+        if new.any():
+            last = places[-1]
+            yield places[new], hashes[new]
+
+
+def marked(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of the samples of all strings in ``data`` but those that reach over one of ``ends``."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(VALUES[data] * powers(BASE, len(data)), out=sums[1:])
     hashes = mix((sums[SAMPLE:] - sums[:-SAMPLE]) * powers(INVERSE, len(data) + 1)[:len(data) - SAMPLE + 1])
@@ -47,9 +58,9 @@ def samples(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
         lowest = np.minimum(lowest[:-reach], lowest[reach:])
         reach *= 2
     lowest = np.minimum(lowest[:len(lowest) - (OFFSETS - reach)], lowest[OFFSETS - reach:])
-    inside = np.ones(len(lowest), bool)  # strings that don't reach into the next text
-    for end in offsets[1:-1]:
-        inside[max(0, end - LENGTH + 1):end] = False
+    inside = np.ones(len(lowest), bool)
+    for end in ends:
+        inside[max(0, end - LENGTH + 1):max(0, end)] = False
     lowest = lowest[inside]
     places = (lowest[np.concatenate([[True], lowest[1:] != lowest[:-1]])] & PLACE).astype(np.int64) if len(lowest) else np.zeros(0, np.int64)
     return places, hashes[places]
@@ -68,10 +79,24 @@ def earlier_copies(around: np.ndarray, rows: dict[str, np.ndarray]) -> tuple[np.
     rolling = np.zeros(n, np.uint64)
     for column in range(OFFSETS + LENGTH - 2, OFFSETS - 2, -1):
         rolling = rolling * base + VALUES[around[:, column]]
+    # Where all that surrounds two samples is equal, as in a long run of one character, so are the strings at every offset.
+    whole = rolling
+    for column in range(OFFSETS - 2, -1, -1):
+        whole = whole * base + VALUES[around[:, column]]
+    full = np.flatnonzero((before >= OFFSETS - 1) & (after >= LENGTH))
+    _, first, group = np.unique(mix(whole[full] + low[full].astype(np.uint64)), return_index=True, return_inverse=True)
+    source = full[first[group]]
+    copy = ((doc[source] != doc[full]) | (text[source] != text[full]) | (place[source] != place[full])) & (low[source] == low[full]) & (high[source] == high[full])
+    for part in np.array_split(np.flatnonzero(copy), n // 100_000 + 1):
+        copy[part] = (around[source[part]] == around[full[part]]).all(1)
+    equal = full[copy]
+    least[equal], most[equal] = low[equal], high[equal]
+    unsettled = np.ones(n, bool)
+    unsettled[equal] = False
     for offset in range(OFFSETS):
         if offset:
             rolling = (rolling - VALUES[around[:, OFFSETS + LENGTH - 1 - offset]] * last) * base + VALUES[around[:, OFFSETS - 1 - offset]]
-        there = np.flatnonzero((low <= offset) & (offset <= high) & (before >= offset) & (after >= LENGTH - offset))
+        there = np.flatnonzero(unsettled & (low <= offset) & (offset <= high) & (before >= offset) & (after >= LENGTH - offset))
         if not len(there):
             continue
         _, first, group = np.unique(mix(rolling[there]), return_index=True, return_inverse=True)
@@ -99,10 +124,19 @@ def as_batch(rows: dict[str, np.ndarray], around: np.ndarray | None) -> pa.Recor
 
 
 def settled(rows: dict[str, np.ndarray], least: np.ndarray, most: np.ndarray) -> pa.RecordBatch:
-    """Removed spans, from ``low`` to ``high``, as rows without bytes around them."""
-    hit = most >= 0
+    """Removed spans, from ``low`` to ``high``, as rows without bytes around them; spans of a text that meet are one."""
+    hit = np.flatnonzero(most >= 0)
+    hit = hit[np.lexsort((rows["place"][hit] - most[hit], rows["text_key"][hit], rows["doc_id"][hit]))]
     spans = {c: v[hit] for c, v in rows.items()}
-    spans |= {"low": spans["place"] - most[hit], "high": spans["place"] - least[hit] + LENGTH, "key": spans["doc_id"]}
+    low, high = spans["place"] - most[hit], spans["place"] - least[hit] + LENGTH
+    other = np.ones(len(hit), bool)
+    other[1:] = (spans["doc_id"][1:] != spans["doc_id"][:-1]) | (spans["text_key"][1:] != spans["text_key"][:-1])
+    text = np.cumsum(other) << 32
+    reached = np.maximum.accumulate(high + text)
+    other[1:] |= (low + text)[1:] > reached[:-1]
+    starts = np.flatnonzero(other)
+    spans = {c: v[starts] for c, v in spans.items()}
+    spans |= {"low": low[starts], "high": (reached - text)[np.append(starts[1:], len(hit))[:len(starts)] - 1], "key": spans["doc_id"]}
     return as_batch(spans, None)
 
 
@@ -112,8 +146,9 @@ def repeated_samples(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data, offsets in grouped(batch.column(0)):
-                found, n = np.unique(samples(data, offsets)[1], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], names=["sample", "n"])
+                for _, hashes in samples(data, offsets):
+                    found, n = np.unique(hashes, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], names=["sample", "n"])
 
     return texts.select("text").mapInArrow(count, "sample long, n long").groupBy("sample").agg(F.sum("n").alias("n")).where("n > 1")
 
@@ -133,25 +168,32 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     sent = spark.sparkContext.broadcast((table.view(np.uint64), np.sort(common)))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, common = sent.value
         for batch in batches:
-            start_row = 0
+            doc_ids, text_keys, start_row = batch.column(0).to_numpy(), batch.column(1).to_numpy(), 0
             for data, offsets in grouped(batch.column(2)):
-                places, hashes = samples(data, offsets)
-                bit = hashes & np.uint64(64 * len(table) - 1)
-                seen = (table[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
-                places, hashes = places[seen], hashes[seen]
-                text = np.searchsorted(offsets, places, "right") - 1
-                rows = {"key": hashes.view(np.int64), "doc_id": batch.column(0).to_numpy()[start_row + text], "text_key": batch.column(1).to_numpy()[start_row + text],
-                        "place": places - offsets[text], "low": np.zeros_like(places), "high": np.full_like(places, OFFSETS - 1),
-                        "before": np.minimum(places - offsets[text], OFFSETS - 1), "after": np.minimum(offsets[text + 1] - places, LENGTH)}
+                surroundings = np.lib.stride_tricks.sliding_window_view(np.pad(data, (OFFSETS - 1, LENGTH)), OFFSETS + LENGTH - 1)
+                for places, hashes in samples(data, offsets):
+                    seen = once_more(hashes)
+                    places, hashes = places[seen], hashes[seen]
+                    for start in range(0, len(places), SLICE):
+                        part = places[start:start + SLICE]
+                        text = np.searchsorted(offsets, part, "right") - 1
+                        yield from keyed(hashes[start:start + SLICE], doc_ids[start_row + text], text_keys[start_row + text],
+                                         part - offsets[text], offsets[text + 1] - part, surroundings[part])
                 start_row += len(offsets) - 1
-                window = places[:, None] + np.arange(1 - OFFSETS, LENGTH)
-                around = data[np.clip(window, 0, len(data) - 1)] if len(data) else np.zeros((0, OFFSETS + LENGTH - 1), np.uint8)
-                often = np.isin(hashes, common)
-                yield as_batch({c: v[~often] for c, v in rows.items()}, around[~often])
-                if often.any():
-                    yield from spread({c: v[often] for c, v in rows.items()}, around[often])
+
+    def once_more(hashes: np.ndarray) -> np.ndarray:
+        table = sent.value[0]
+        bit = hashes & np.uint64(64 * len(table) - 1)
+        return (table[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+
+    def keyed(hashes, doc_id, text_key, place, after, around) -> Iterator[pa.RecordBatch]:
+        rows = {"key": hashes.view(np.int64), "doc_id": doc_id, "text_key": text_key, "place": place, "low": np.zeros_like(place),
+                "high": np.full_like(place, OFFSETS - 1), "before": np.minimum(place, OFFSETS - 1), "after": np.minimum(after, LENGTH)}
+        often = np.isin(hashes, sent.value[1])
+        yield as_batch({c: v[~often] for c, v in rows.items()}, around[~often])
+        if often.any():
+            yield from spread({c: v[often] for c, v in rows.items()}, around[often])
 
     def spread(rows: dict[str, np.ndarray], around: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Settle what repeats here already; send the rest by the strings' own bytes, not by the sample that all of them share."""

@@ -1,6 +1,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 
 from lapsewise.llm import repeated_passages
@@ -45,6 +46,20 @@ def test_small_rows(spark, monkeypatch, rare):
     assert answers(remove_repeated_passages(docs)) == brute_force(rows)
 
 
+def test_long_text_in_parts():
+    random.seed(4)
+    data = np.frombuffer(b"".join(random.choice([b"-" * 300, random.randbytes(200), b"ab" * 90]) for _ in range(6000)), np.uint8)
+    assert len(data) > 2 * repeated_passages.GROUP
+    places, hashes = (np.concatenate(x) for x in zip(*repeated_passages.samples(data, np.array([0, len(data)]))))
+    at_once = repeated_passages.marked(data, np.zeros(0, int))
+    assert (places == at_once[0]).all() and (hashes == at_once[1]).all()
+
+
+def test_long_run_of_one_character(spark):
+    docs = spark.createDataFrame([(1, "-" * 1_200_000), (2, "x" + "-" * 150)], "doc_id long, text string")
+    assert answers(remove_repeated_passages(docs)) == {1: (1_200_000, 1_199_999, 1, b"-"), 2: (151, 150, 1, b"x")}
+
+
 def test_whole_table(spark, odd):
     docs = spark.read.parquet(os.path.join(odd, "documents.parquet")).select("doc_id", "text")
     assert answers(remove_repeated_passages(docs)) == brute_force([tuple(r) for r in docs.collect()])
