@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 BROADCAST_MAX_ROWS = "lapsewise.broadcast.maxRows"  # [1_000_000] largest side table broadcast by row count
 SALT_BUCKETS = "lapsewise.skew.saltBuckets"  # [32] splits of a hot key in a salted join
 SELECT_CAP = "lapsewise.select.maxCollect"  # [200_000] values sorted in one task for an exact order statistic
+TABLE_BUCKETS = "lapsewise.table.buckets"  # [64] hash buckets of a table that is updated in place; for some 1 GB each
 OUTPUT_DIR = "lapsewise.output.dir"  # [<spark.checkpoint.dir>/lapsewise-output] where jobs write their tables
 
 

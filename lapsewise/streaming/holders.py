@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.session import output_path, source_tag
 from lapsewise.sources.tables import POLICYHOLDERS, read_table, table_path
+from lapsewise.streaming.bucketed import BucketedTable
 from lapsewise.streaming.versioned import VersionedTable, stream_files, stream_state
 
 HOLDER_COLUMNS = tuple(POLICYHOLDERS.fieldNames())
@@ -57,13 +58,14 @@ def holders_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_stream(spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = None):
     """Start a stream that merges every micro-batch of register files into ``target``.
 
-    Progress lives in ``checkpoint``; a batch replayed after a stop rewrites the same
-    snapshot (see ``VersionedTable``), so the result is exactly once.
+    Progress lives in ``checkpoint``; a batch repeated after a stop is merged into the same earlier
+    version, or skipped if it was committed (see ``BucketedTable``), so the result is exactly once.
+    Only the buckets that hold a delivered holder are written.
     """
-    table = VersionedTable(spark, target, CURRENT_SCHEMA)
+    table = BucketedTable(spark, target, CURRENT_SCHEMA, "holder_ref")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch_id, merge_latest(table.read(before=batch_id), batch))
+        table.upsert(batch_id, batch, merge_latest)
 
     return (
         stream_files(spark, source, POLICYHOLDERS, max_files)

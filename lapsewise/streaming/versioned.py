@@ -69,5 +69,8 @@ class VersionedTable:
 
     def write(self, version: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self._data(version))
+        self.commit(version)
+
+    def commit(self, version: int) -> None:
         out = self._fs.create(self._marker(version), True)
         out.close()

@@ -65,6 +65,23 @@ def test_replayed_batch_is_idempotent(spark, odd, tmp_dir):
     assert t.read().agg(F.sum("n_versions")).first()[0] == holders.count()
 
 
+def test_update_writes_only_its_buckets(spark, odd, tmp_dir):
+    from lapsewise.streaming.bucketed import BucketedTable
+
+    holders = read_table(spark, odd, "policyholders")
+    one = holders.where("holder_ref IS NOT NULL").orderBy("row_no").limit(1)
+    table = BucketedTable(spark, os.path.join(tmp_dir, "b"), CURRENT_SCHEMA, "holder_ref")
+    table.upsert(0, holders, merge_latest)
+    table.upsert(1, one, merge_latest)
+    table.upsert(1, one, merge_latest)  # the batch comes again after a stop
+    table.upsert(2, holders.limit(0), merge_latest)
+    before, after = table.manifest(before=1)["folders"], table.manifest()["folders"]
+    assert len(before) > 1 and len([b for b in after if after[b] != before[b]]) == 1
+    want = latest_versions(holders.unionByName(one)).select(*table.read().columns)
+    assert compare_frames(table.read().toPandas(), want.toPandas()) is None
+    assert table.read(before=1).agg(F.sum("n_versions")).first()[0] == holders.count()
+
+
 def test_city_stream_matches_batch(spark, odd, tmp_dir):
     holders, parts = _deliveries(spark, odd, os.path.join(tmp_dir, "src"), parts=3)
     incoming = os.path.join(tmp_dir, "incoming")
