@@ -56,15 +56,16 @@ class ItemIndex:
             else:
                 classes[max(0, int(np.ceil(np.log2(len(hashes) / BLOCK))))].append(number)
         self.tiny_values = np.array(sorted(self.tiny), np.uint64)
-        self.mask = np.uint32((1 << max(16, len(items).bit_length() + 6)) - 1)
         self.classes = {}
         for size, numbers in sorted(classes.items()):
             high = [(items[n][1] >> np.uint64(32)).astype(np.uint32) for n in numbers]
             values = np.array([((h[:, None] ^ XOR) * FACTOR).min(0) for h in high])
-            seen = np.zeros((FUNCTIONS, int(self.mask) + 1), bool)
-            seen[np.arange(FUNCTIONS), values & self.mask] = True
+            mask = np.uint32((1 << max(16, len(numbers).bit_length() + 6)) - 1)
+            seen = np.zeros((FUNCTIONS, (int(mask) + 1) // 8), np.uint8)  # a bit for each slot
+            slots = values & mask
+            np.bitwise_or.at(seen, (np.arange(FUNCTIONS), slots >> 3), np.uint8(1) << (slots & 7).astype(np.uint8))
             order = values.argsort(0)
-            self.classes[size] = (seen, np.take_along_axis(values, order, 0), np.array(numbers)[order])
+            self.classes[size] = (mask, seen, np.take_along_axis(values, order, 0), np.array(numbers)[order])
 
     def candidates(self, shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> set[tuple[int, int]]:
         """Pairs of text and item that share a sign; the texts' shingles lie from ``starts`` to ``ends``."""
@@ -95,9 +96,10 @@ class ItemIndex:
                 least = np.minimum(least, least[np.minimum(places + (1 << size), last)])  # now over 2^(size + 1) blocks
                 if size not in self.classes:
                     continue
-                seen, values, numbers = self.classes[size]
+                mask, seen, values, numbers = self.classes[size]
                 own = least[chosen[size]]
-                for hit in np.flatnonzero(seen[f][own & self.mask]):
+                slots = own & mask
+                for hit in np.flatnonzero(seen[f][slots >> 3] >> (slots & 7).astype(np.uint8) & 1):
                     a, b = np.searchsorted(values[:, f], own[hit], "left"), np.searchsorted(values[:, f], own[hit], "right")
                     found.update((int(text[chosen[size][hit]]), int(item)) for item in numbers[a:b, f])
         return found
