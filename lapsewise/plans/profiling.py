@@ -238,24 +238,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def dataset_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per named source: present or missing, and its shape when present."""
+    """One row per named source: present or missing, and its shape when present. One job counts all sources."""
     manifest = read_table(spark, data_dir, "source_manifest").collect()  # a short list of sources
-    rows = []
+    missing, present = [], []
     for m in manifest:
         name, fmt, table = m["source_name"], m["format"], m["table_name"]
         if table is None or not _exists(spark, table_path(data_dir, table)):
-            rows.append((name, fmt, False, None, None, None))
+            missing.append((name, fmt, False, None, None, None))
             continue
         df = spark.read.parquet(table_path(data_dir, table))
-        n_cols = len([c for c in df.columns if c != "row_no"])
+        n_rows, n_sheets = F.count(F.lit(1)), F.lit(1 if fmt == "xlsx" else None)
+        n_columns = F.lit(len([c for c in df.columns if c != "row_no"]))
         if fmt == "xlsx" and table == "sheet_cells":
-            st = df.agg(
-                F.count_distinct("workbook", "sheet").alias("s"),
-                F.count_distinct(F.when(F.col("row_r").isNotNull(), F.struct("workbook", "sheet", "row_r"))).alias("r"),
-            ).first()
-            rows.append((name, fmt, True, int(st["r"]), None, int(st["s"])))
-        elif fmt == "xlsx":
-            rows.append((name, fmt, True, df.count(), n_cols, 1))
-        else:
-            rows.append((name, fmt, True, df.count(), n_cols, None))
-    return spark.createDataFrame(rows, _INVENTORY_SCHEMA)
+            n_rows = F.count_distinct(F.when(F.col("row_r").isNotNull(), F.struct("workbook", "sheet", "row_r")))
+            n_sheets, n_columns = F.count_distinct("workbook", "sheet"), F.lit(None)
+        values = (F.lit(name), F.lit(fmt), F.lit(True), n_rows, n_columns, n_sheets)
+        present.append(df.agg(*[v.cast(f.dataType).alias(f.name) for v, f in zip(values, _INVENTORY_SCHEMA)]))
+    return _union([spark.createDataFrame(missing, _INVENTORY_SCHEMA), *present])
