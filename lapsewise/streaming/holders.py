@@ -80,6 +80,7 @@ def holders_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the register into the current-holders table, then return the table."""
     src = table_path(data_dir, "policyholders")
     base = stream_state(spark, output_path(spark, f"current_holders_stream/{source_tag(src)}"), src)
-    query, table = ingest_stream(spark, src, f"{base}/table", f"{base}/_checkpoint")
+    # tables without buckets, of earlier releases, lie in ``base`` itself
+    query, table = ingest_stream(spark, src, f"{base}/buckets/table", f"{base}/buckets/_checkpoint")
     query.awaitTermination()
     return table.read()
