@@ -77,18 +77,23 @@ def train_renewal_churn(spark: SparkSession, data_dir: str, test_from: date = TE
         "roc_auc", "churn_rate", "top_tenth_churn_rate")
 
 
-def score_open_renewals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probability of lapse of every policy with an end date whose renewal is undecided.
-
-    The saved model scores them; only where none was saved yet, one is trained first, on decided policies.
-    """
-    model = load_model(spark, data_dir)
-    if model is None:
+def saved_model(spark: SparkSession, data_dir: str) -> tuple[Preparation, ML.Trained]:
+    """The saved model of ``data_dir``; only where there is none yet, one is trained first, on decided policies."""
+    if load_model(spark, data_dir) is None:
         train_renewal_churn(spark, data_dir)
-        model = load_model(spark, data_dir)
-    preparation, trained = model
+    return load_model(spark, data_dir)
+
+
+def open_renewals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every policy with an end date whose renewal is undecided, with the features that the model reads."""
     undecided = ~F.coalesce(word("renewal_status").isin(*DECIDED), F.lit(False))
-    rows = features_at_end(spark, data_dir, undecided).select("policy_id", "holder_ref", "agent", "policy_end", *FEATURES)
+    return features_at_end(spark, data_dir, undecided).select("policy_id", "holder_ref", "agent", "policy_end", *FEATURES)
+
+
+def score_open_renewals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of lapse of every policy with an end date whose renewal is undecided, by the saved model."""
+    preparation, trained = saved_model(spark, data_dir)
+    rows = open_renewals(spark, data_dir)
     scored = ML.score(trained, preparation.apply(rows), keep=["policy_id", "holder_ref", "agent", "policy_end"])
     return publish(scored, f"open_renewal_scores/{source_tag(data_dir)}")
 

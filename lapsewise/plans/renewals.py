@@ -57,12 +57,17 @@ def features_at_end(spark: SparkSession, data_dir: str, chosen: Column) -> DataF
         "city_tier": F.coalesce("city_tier", F.lit("tier_3")), "sum_insured": no_nan("sum_insured")})
 
 
+def decided_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every policy that has ended, all its columns, with its features and observed ``churn`` (1: lapsed, 0: renewed)."""
+    lapsed = (word("renewal_status") == "lapsed").cast("int")
+    return features_at_end(spark, data_dir, word("renewal_status").isin(*DECIDED)).withColumn("churn", lapsed)
+
+
 def renewal_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features and observed churn (1: lapsed, 0: renewed) of every policy that has ended."""
-    rows = features_at_end(spark, data_dir, word("renewal_status").isin(*DECIDED))
-    return publish(rows.select(
+    return publish(decided_policies(spark, data_dir).select(
         "policy_id", "policy_end", "n_claims", "claim_frequency_ratio", "policy_duration", "no_claim_years", "family_floater_flag", "city_tier",
-        "sum_insured", (word("renewal_status") == "lapsed").cast("int").alias("churn")), f"renewal_features/{source_tag(data_dir)}")
+        "sum_insured", "churn"), f"renewal_features/{source_tag(data_dir)}")
 
 
 def claims_register_check(spark: SparkSession, data_dir: str) -> DataFrame:
