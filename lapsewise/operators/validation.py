@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -84,18 +84,18 @@ def validate_target(df: DataFrame, target: str = TARGET) -> DataFrame:
     return df.withColumn(target, value.cast("int"))
 
 
-def completeness_report(df: DataFrame, features: Sequence[str], target: str = TARGET) -> DataFrame:
-    """Missing cells among the features (NaN counts) and in the target; passed when both are 0."""
+def completeness_counts(df: DataFrame, features: Sequence[str], target: str = TARGET) -> list[Column]:
+    """Aggregates of ``df``: missing cells among the features (NaN counts) and in the target."""
     feature_nulls = sum((F.count_if(is_missing(df, c)).cast("long") for c in features), F.lit(0).cast("long"))
-    return df.agg(
-        feature_nulls.alias("feature_nulls"),
-        F.count_if(is_missing(df, target)).cast("long").alias("target_nulls"),
-    ).select("feature_nulls", "target_nulls", ((F.col("feature_nulls") == 0) & (F.col("target_nulls") == 0)).alias("passed"))
+    return [feature_nulls.alias("feature_nulls"), F.count_if(is_missing(df, target)).cast("long").alias("target_nulls")]
+
+
+def completeness_report(df: DataFrame, features: Sequence[str], target: str = TARGET) -> DataFrame:
+    """Missing cells among the features and in the target; passed when both are 0."""
+    passed = (F.col("feature_nulls") == 0) & (F.col("target_nulls") == 0)
+    return df.agg(*completeness_counts(df, features, target)).select("feature_nulls", "target_nulls", passed.alias("passed"))
 
 
-def check_complete(df: DataFrame, features: Sequence[str], target: str = TARGET) -> None:
-    row = completeness_report(df, features, target).first()
-    if not row["passed"]:
-        raise IncompleteError(
-            f"{row['feature_nulls']} missing feature value(s) and {row['target_nulls']} missing target value(s)"
-        )
+def require_complete(feature_nulls: int, target_nulls: int) -> None:
+    if feature_nulls or target_nulls:
+        raise IncompleteError(f"{feature_nulls} missing feature value(s) and {target_nulls} missing target value(s)")

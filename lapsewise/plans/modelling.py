@@ -18,17 +18,18 @@ from lapsewise.operators.cleaning import (
 from lapsewise.operators.profile import null_counts, value_counts
 from lapsewise.operators.validation import (
     TARGET,
-    check_complete,
     check_leakage,
+    completeness_counts,
     completeness_report,
     find_target,
     leakage_report,
+    require_complete,
     resolve_target as _resolve_target,
     target_report,
     validate_target,
 )
 from lapsewise.plans.features import FEATURE_COLUMNS, LABEL, feature_table
-from lapsewise.session import output_path, stage
+from lapsewise.session import output_path, stage, stage_with_counts
 
 CATEGORICAL_COLUMNS = ("city_tier",)
 TEXT_MISSING = "unknown"
@@ -188,42 +189,33 @@ def resolve_target(spark: SparkSession, data_dir: str) -> DataFrame:
 # The processed table and its CSV hand-off
 
 
-def write_processed(df: DataFrame, path: str, features=FEATURE_COLUMNS) -> None:
+def write_processed(df: DataFrame, path: str, features=FEATURE_COLUMNS) -> tuple[DataFrame, dict]:
     """Features then ``churn`` as CSV with a header, replacing earlier output.
 
-    Written in parallel as a folder of part files; the completeness check runs first,
-    so an incomplete table writes nothing.
+    The rows are written to a scratch table first, which counts missing cells and classes on the way; only a complete
+    table goes on to ``path``, as a folder of part files. Returns the scratch table and the counts.
     """
-    check_complete(df, list(features))
-    (df.select(*features, TARGET).write.mode("overwrite").option("header", True).csv(path))
+    classes = [F.count_if(F.col(TARGET) == k).alias(f"n_churn_{k}") for k in (0, 1)]
+    written, counts = stage_with_counts(df, "processed", F.count("*").alias("n_rows"), *completeness_counts(df, list(features)), *classes)
+    require_complete(counts["feature_nulls"], counts["target_nulls"])
+    written.select(*features, TARGET).write.mode("overwrite").option("header", True).csv(path)
+    return written, counts
 
 
 def processed_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(prepare_for_modeling(spark, data_dir), "processed")
 
 
-def processed_report(processed: DataFrame) -> DataFrame:
-    """Shape, missing cells and class counts of the processed table (one row)."""
-    cols = [*FEATURE_COLUMNS, TARGET]
-    nulls = sum((F.count_if(F.col(c).isNull() | F.isnan(F.col(c).cast("double"))) for c in cols), F.lit(0))
-    return processed.agg(
-        F.count(F.lit(1)).cast("long").alias("n_rows"),
-        F.lit(len(cols)).cast("int").alias("n_columns"),
-        nulls.cast("long").alias("n_null"),
-        F.count_if(F.col(TARGET) == 0).cast("long").alias("n_churn_0"),
-        F.count_if(F.col(TARGET) == 1).cast("long").alias("n_churn_1"),
-    )
-
-
 def build_processed_dataset(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Feature table, preparation and completeness check, then the CSV write of the result.
 
     A report of shape, missing cells and class counts is written beside the CSV folder.
     """
-    processed = processed_dataset(spark, data_dir)
     target = path or output_path(spark, PROCESSED_NAME)
-    write_processed(processed, target)
-    processed_report(processed).write.mode("overwrite").parquet(target.rstrip("/") + "_report")
+    processed, counts = write_processed(prepare_for_modeling(spark, data_dir), target)
+    report = (counts["n_rows"], len(FEATURE_COLUMNS) + 1, counts["feature_nulls"] + counts["target_nulls"], counts["n_churn_0"], counts["n_churn_1"])
+    schema = "n_rows bigint, n_columns int, n_null bigint, n_churn_0 bigint, n_churn_1 bigint"
+    spark.createDataFrame([report], schema).write.mode("overwrite").parquet(target.rstrip("/") + "_report")
     return processed
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 # Knobs a user may set on the session (``spark.conf.set``); defaults in brackets.
 BROADCAST_MAX_ROWS = "lapsewise.broadcast.maxRows"  # [1_000_000] largest side table broadcast by row count
@@ -75,3 +75,10 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
+
+
+def stage_with_counts(df: DataFrame, name: str, *counts: Column) -> tuple[DataFrame, dict]:
+    """``stage``, and aggregates of the rows that are taken while they are written."""
+    seen = Observation()
+    written = stage(df.observe(seen, *counts), name)
+    return written, seen.get
