@@ -9,7 +9,7 @@ from __future__ import annotations
 import uuid
 from datetime import date
 
-from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,12 +35,12 @@ def train_model(train: DataFrame, rounds: int = ROUNDS) -> tuple[Preparation, ML
 
 
 def pointer(spark: SparkSession, data_dir: str) -> str:
-    return output_path(spark, f"renewal_model/{source_tag(data_dir)}/current.json")
+    return output_path(spark, f"binned_renewal_model/{source_tag(data_dir)}/current.json")
 
 
 def save_model(spark: SparkSession, data_dir: str, preparation: Preparation, trained: ML.Trained) -> None:
     """Save both together as the current model of ``data_dir``."""
-    folder = output_path(spark, f"renewal_model/{source_tag(data_dir)}/{uuid.uuid4().hex}")
+    folder = output_path(spark, f"binned_renewal_model/{source_tag(data_dir)}/{uuid.uuid4().hex}")
     preparation.save(spark, f"{folder}/preparation")
     trained.model.save(f"{folder}/model")
     write_json(spark, pointer(spark, data_dir), folder)
@@ -51,7 +51,7 @@ def load_model(spark: SparkSession, data_dir: str) -> tuple[Preparation, ML.Trai
     folder = read_json(spark, pointer(spark, data_dir))
     if folder is None:
         return None
-    return Preparation.load(spark, f"{folder}/preparation"), ML.Trained("boosted", GBTClassificationModel.load(f"{folder}/model"), FEATURES)
+    return Preparation.load(spark, f"{folder}/preparation"), ML.Trained("boosted", PipelineModel.load(f"{folder}/model"), FEATURES)
 
 
 def train_renewal_churn(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM, rounds: int = ROUNDS) -> DataFrame:
