@@ -58,31 +58,33 @@ def lapse_forecast_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_scores(trained: ML.Trained, prepared: DataFrame, key: str) -> DataFrame:
     """How much each feature moves a row's probability away from that of a row whose features are all 0.
 
-    These are Shapley values: the change when the feature switches from 0 to its value, averaged over all orders of switching. A row is scored
-    once for every subset of switched features, so this suits models with few features. Returns ``key, feature, deviation, contribution,
-    reason_rank, probability, base_probability``; the features of ``prepared`` must be standardised.
+    These are Shapley values: the change when the feature switches from 0 to its value, averaged over all orders of switching. The model is asked
+    once for every subset of switched features, so this suits models with few features; and once for all rows whose features lie in the same
+    bins, because it gives them the same score. Returns ``key, feature, deviation, contribution, reason_rank, probability,
+    base_probability``; the features of ``prepared`` must be standardised.
     """
     features: Sequence[str] = trained.features
     count = len(features)
-    subsets = prepared.select(key, F.array(*features).alias("deviations"))
-    # Partitioned by the key before they multiply, the scores of a row meet again without another shuffle.
-    partitions = int(prepared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    subsets = subsets.repartition(partitions, key).withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(2**count - 1))))
+    deviations = F.array(*features).alias("deviations")
+    rows = stage(ML.binned(trained, prepared).select(key, deviations, F.array(*ML.bin_columns(trained)).alias("cell")).distinct(), "explained-rows")
+    subsets = rows.groupBy("cell").agg(F.min("deviations").alias("own")).withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(2**count - 1))))
     switched = subsets.withColumns({
-        name: F.when(F.col("subset").bitwiseAND(F.lit(1 << i)) != 0, F.col("deviations")[i]).otherwise(0.0) for i, name in enumerate(features)})
-    scores = ML.score(trained, switched, keep=[key, "deviations", "subset"]).groupBy(key, "deviations").agg(
-        F.transform(F.array_sort(F.collect_set(F.struct("subset", "probability"))), lambda s: s.probability).alias("p"))
+        name: F.when(F.col("subset").bitwiseAND(F.lit(1 << i)) != 0, F.col("own")[i]).otherwise(0.0) for i, name in enumerate(features)})
+    scores = ML.score(trained, switched, keep=["cell", "subset"]).groupBy("cell").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("subset", "probability"))), lambda s: s.probability).alias("p"))
 
     def contribution(i: int) -> str:
         without = [s for s in range(2**count) if not s >> i & 1]
         orders = {s: factorial(s.bit_count()) * factorial(count - 1 - s.bit_count()) for s in without}
         return f"({' + '.join(f'{n} * (p[{s | 1 << i}] - p[{s}])' for s, n in orders.items())}) / {factorial(count)}"
 
-    reasons = F.array(*(F.struct((-F.expr(contribution(i))).alias("down"), F.lit(name).alias("feature"), F.col("deviations")[i].alias("deviation"))
+    changes = stage(scores.select("cell", F.array(*(F.expr(contribution(i)) for i in range(count))).alias("changes"),
+                                  F.col("p")[2**count - 1].alias("probability"), F.col("p")[0].alias("base_probability")), "cell-reasons")
+    reasons = F.array(*(F.struct((-F.col("changes")[i]).alias("down"), F.lit(name).alias("feature"), F.col("deviations")[i].alias("deviation"))
                         for i, name in enumerate(features)))
-    ranked = scores.select(key, "p", F.posexplode(F.array_sort(reasons)).alias("place", "reason"))
+    ranked = rows.join(changes, "cell").select(key, "probability", "base_probability", F.posexplode(F.array_sort(reasons)).alias("place", "reason"))
     return ranked.select(key, "reason.feature", "reason.deviation", (0 - F.col("reason.down")).alias("contribution"),
-                         (F.col("place") + 1).alias("reason_rank"), F.col("p")[2**count - 1].alias("probability"), F.col("p")[0].alias("base_probability"))
+                         (F.col("place") + 1).alias("reason_rank"), "probability", "base_probability")
 
 
 def renewal_score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
