@@ -25,3 +25,13 @@ def test_gradient(table):
     for i in (0, 4, 7, 12, 16):
         shift = 1e-5 * np.eye(17)[i]
         assert here.gradient[i] == pytest.approx((at(weights + shift).loss - at(weights - shift).loss) / 2e-5, abs=1e-7)
+
+
+def test_reported_loss_is_that_of_the_model(table):
+    seen = []
+    ML.train_network(table, ["a", "b"], "churn", hidden=(3,), epochs=2, on_epoch=lambda *epoch: seen.append(epoch))
+    for model, loss, accuracy in seen:
+        scored = ML.score(ML.Trained("network", model, ("a", "b"), True), table, keep=["churn"]).collect()
+        assert loss == pytest.approx(-np.mean([np.log(r["probability"] if r["churn"] else 1 - r["probability"]) for r in scored]))
+        assert accuracy == pytest.approx(np.mean([r["churn"] == r["predicted"] for r in scored]))
+    assert len(seen) == 2 and seen[1][1] < seen[0][1]
