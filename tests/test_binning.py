@@ -1,10 +1,11 @@
 """Cells of training rows: which values share one, and that trees grow on them instead of on rows."""
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from lapsewise.operators import models as ML
-from lapsewise.operators.binning import MAX_BINS, ROWS, cells, fit_bins
+from lapsewise.operators.binning import MAX_BINS, ROWS, bootstrap_counts, cells, fit_bins
 
 
 @pytest.fixture(scope="module")
@@ -34,3 +35,22 @@ def test_boosted_trees_grow_on_cells(table, monkeypatch):
     assert seen[0] <= 2 * MAX_BINS
     wrong = ML.score(trained, table, keep=["churn"]).where("churn != predicted").count()
     assert wrong < 20_000 / MAX_BINS
+
+
+def test_forests_grow_on_cells(spark, table, monkeypatch, tmp_dir):
+    seen, fit = [], ML.RandomForestClassifier.fit
+    monkeypatch.setattr(ML.RandomForestClassifier, "fit", lambda self, data: seen.append(data.count()) or fit(self, data))
+    trained = ML.train_forest(table, ["wide", "rare"], "churn", trees=3)
+    assert seen and max(seen) <= 4 * MAX_BINS and trained.model.stages[-1].getNumTrees == 3
+    trained.model.save(f"{tmp_dir}/forest")
+    trained.model = PipelineModel.load(f"{tmp_dir}/forest")
+    scored = ML.score(trained, table, keep=["churn"])
+    assert scored.count() == 20_000 and scored.where("churn != predicted").count() < 20_000 / MAX_BINS
+
+
+def test_samples_are_drawn_by_row(spark):
+    counted = spark.createDataFrame([(i, 1000.0) for i in range(50)], f"cell int, {ROWS} double")
+    drawn = [n for r in bootstrap_counts(counted, ["cell"], 40, 1).collect() for n in r["_lw_drawn"]]
+    mean = sum(drawn) / len(drawn)
+    assert mean == pytest.approx(1000, rel=0.01)
+    assert sum((n - mean) ** 2 for n in drawn) / len(drawn) == pytest.approx(1000, rel=0.15)  # not 1000 ** 2, as if cells were drawn whole
