@@ -26,3 +26,8 @@ def test_scans_prune_columns(spark, sf001):
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")))
     assert schemas and all("holder_ref" not in s and "loaded_at" not in s for s in schemas), schemas
     assert "PythonUDF" not in plan
+
+
+def test_plan_text_is_read_before_plans_are_repeated(spark, sf001):
+    plan = _plan(features.risk_features(spark, sf001))
+    assert "regexp_replace(monthly_premium#" in plan and "regexp_replace(ds11_" not in plan, plan
