@@ -1,6 +1,7 @@
 """The jobs around the four classifiers, with small models: what they return, and that they agree with each other."""
 
 import os
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +52,17 @@ def test_holdout_scores_and_comparisons(spark, folder):
         check(row, scores[(scores.model == row.model) & (scores.city_tier == row.city_tier)])
 
 
+def test_models_are_fitted_at_the_same_time(spark, folder, monkeypatch):
+    others = Barrier(len(training.MODEL_NAMES), timeout=60)
+
+    def holdout(session, data_dir, name, train, test):
+        others.wait()  # breaks unless all models are on their way
+        return None, test.limit(1).selectExpr(f"'{name}' AS model", "row_no", "0.5D AS probability", "1 AS predicted", "churn")
+
+    monkeypatch.setattr(training, "holdout", holdout)
+    assert [r["model"] for r in training.holdout_scores(spark, folder).collect()] == list(training.MODEL_NAMES)
+
+
 @pytest.mark.parametrize("name, job", [("logistic", training.train_logistic_regression), ("forest", training.train_random_forest),
                                        ("boosted", training.train_boosted_trees), ("network", training.train_neural_network)])
 def test_training_reports(spark, folder, name, job):
