@@ -37,6 +37,16 @@ def test_boosted_trees_grow_on_cells(table, monkeypatch):
     assert wrong < 20_000 / MAX_BINS
 
 
+def test_boosted_trees_score_every_cell_once(table, monkeypatch):
+    trained = ML.train_boosted(table, ["wide"], "churn", rounds=3)
+    want = trained.model.transform(ML.assemble(table, ["wide"])).select("wide", "prediction").distinct()
+    seen, transform = [], PipelineModel.transform
+    monkeypatch.setattr(PipelineModel, "transform", lambda self, df: seen.append(df.count()) or transform(self, df))
+    scored = ML.score(trained, table, keep=["wide"])
+    assert seen == [MAX_BINS] and scored.count() == 20_000
+    assert scored.join(want, "wide").where("predicted != prediction").count() == 0
+
+
 def test_forests_grow_on_cells(spark, table, monkeypatch, tmp_dir):
     seen, fit = [], ML.RandomForestClassifier.fit
     monkeypatch.setattr(ML.RandomForestClassifier, "fit", lambda self, data: seen.append(data.count()) or fit(self, data))
