@@ -93,7 +93,7 @@ def open_renewals(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_open_renewals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of lapse of every policy with an end date whose renewal is undecided, by the saved model."""
     preparation, trained = saved_model(spark, data_dir)
-    rows = open_renewals(spark, data_dir)
+    rows = stage(open_renewals(spark, data_dir), "open-renewals")
     scored = ML.score(trained, preparation.apply(rows), keep=["policy_id", "holder_ref", "agent", "policy_end"])
     return publish(scored, f"open_renewal_scores/{source_tag(data_dir)}")
 
