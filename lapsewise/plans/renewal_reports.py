@@ -47,7 +47,7 @@ def lapse_forecast_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     preparation, trained = saved_model(spark, data_dir)
     test = renewal_feature_table(spark, data_dir).where(F.col("policy_end") >= TEST_FROM)
     correction = fit_correction(ML.score(trained, preparation.apply(test), keep=[LABEL]), LABEL)
-    rows = open_renewals(spark, data_dir).withColumns({
+    rows = stage(open_renewals(spark, data_dir), "open-renewals").withColumns({
         "month": F.trunc("policy_end", "month"), "insured": F.coalesce("sum_insured", F.lit(0.0))})
     scored = correction.transform(ML.score(trained, preparation.apply(rows), keep=["month", "insured"]))
     return scored.groupBy("month").agg(
