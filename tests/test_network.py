@@ -35,3 +35,10 @@ def test_reported_loss_is_that_of_the_model(table):
         assert loss == pytest.approx(-np.mean([np.log(r["probability"] if r["churn"] else 1 - r["probability"]) for r in scored]))
         assert accuracy == pytest.approx(np.mean([r["churn"] == r["predicted"] for r in scored]))
     assert len(seen) == 2 and seen[1][1] < seen[0][1]
+
+
+def test_only_the_first_weights_need_a_fit(table, monkeypatch):
+    fits, fit = [], ML.MultilayerPerceptronClassifier.fit
+    monkeypatch.setattr(ML.MultilayerPerceptronClassifier, "fit", lambda self, data: fits.append(1) or fit(self, data))
+    ML.train_network(table, ["a", "b"], "churn", hidden=(3,), epochs=3, on_epoch=lambda *epoch: None)
+    assert len(fits) == 1
