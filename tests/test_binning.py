@@ -58,6 +58,14 @@ def test_forests_grow_on_cells(spark, table, monkeypatch, tmp_dir):
     assert scored.count() == 20_000 and scored.where("churn != predicted").count() < 20_000 / MAX_BINS
 
 
+def test_any_executor_can_grow_a_tree(table, monkeypatch):
+    """Trees start from files; a cached table would draw them all to the executor that holds it."""
+    files, fit = [], ML.RandomForestClassifier.fit
+    monkeypatch.setattr(ML.RandomForestClassifier, "fit", lambda self, data: files.append(data.inputFiles()) or fit(self, data))
+    ML.train_forest(table, ["wide", "rare"], "churn", trees=2)
+    assert len(files) == 2 and all(files)
+
+
 def test_samples_are_drawn_by_row(spark):
     counted = spark.createDataFrame([(i, 1000.0) for i in range(50)], f"cell int, {ROWS} double")
     drawn = [n for r in bootstrap_counts(counted, ["cell"], 40, 1).collect() for n in r["_lw_drawn"]]
