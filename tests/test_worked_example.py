@@ -67,3 +67,12 @@ def test_empty_side_table_fails(spark, tmp_dir):
     )
     with pytest.raises(ValueError, match="medical_profiles"):
         fx.feature_table(spark, folder)
+
+
+def test_feature_table_is_written_small(spark, example):
+    """A column that few jobs need, such as the region, isn't carried along for all, and the files are packed tightly."""
+    base = fx.feature_base(spark, example).table
+    assert not {"region", "position"} & set(base.columns)
+    assert all(file.endswith(".zstd.parquet") for file in base.inputFiles())
+    regions = fx.feature_base(spark, example, ["region"]).table
+    assert regions.columns == ["row_no", "region", *base.columns[1:]]
